@@ -17,7 +17,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from waymark import schema as S
 from waymark.functions.tags import has_key, has_tag, has_tag_in, key_count, tag_count, tag_value
 from waymark.functions.ways import node_count
 from waymark.operators import current as C
@@ -28,6 +30,13 @@ from waymark.operators.ways import count_refs, way_nodes
 from waymark.session import work_path
 from waymark.sources.tables import Extract, read_extract
 
+# Layouts of the written flat tags and way-node tables
+FLAT_TAGS = T.StructType([T.StructField("id", T.LongType()), T.StructField("pos", T.IntegerType()),
+                          T.StructField("k", T.StringType()), T.StructField("v", T.StringType()),
+                          T.StructField("element_type", T.StringType())])
+WAY_NODES = T.StructType([T.StructField("way_id", T.LongType()), T.StructField("pos", T.IntegerType()),
+                          T.StructField("node_id", T.LongType())])
+
 # Highway types the lift-gate analyses report on
 LIFT_GATE_HIGHWAY_TYPES = ("path", "service", "road", "unclassified")
 
@@ -108,7 +117,7 @@ def flatten_osm_tags(spark: SparkSession, folder: str, extract: Extract | None =
     ex = _ex(spark, folder, extract)
     path = out or work_path(spark, "tags")
     TG.flatten_tags(ex).write.mode("overwrite").partitionBy("element_type").parquet(path)
-    return spark.read.parquet(path).select("element_type", "id", "pos", "k", "v")
+    return spark.read.schema(FLAT_TAGS).parquet(path).select("element_type", "id", "pos", "k", "v")
 
 
 def tag_key_stats(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
@@ -153,8 +162,7 @@ def current_osm_elements(spark: SparkSession, folder: str, extract: Extract | No
     ex = _ex(spark, folder, extract)
     path = out or work_path(spark, "current")
     C.current_elements(ex).write.mode("overwrite").partitionBy("element_type").parquet(path)
-    from waymark import schema as S
-    return spark.read.parquet(path).select(*[f.name for f in S.ELEMENTS.fields])
+    return spark.read.schema(S.ELEMENTS).parquet(path).select(*[f.name for f in S.ELEMENTS.fields])
 
 
 def merge_current(existing: DataFrame, updates: DataFrame) -> DataFrame:
@@ -216,7 +224,7 @@ def build_way_nodes(spark: SparkSession, folder: str, extract: Extract | None =
     ex = _ex(spark, folder, extract)
     path = out or work_path(spark, "way_nodes")
     way_nodes(C.current_ways(ex, ["node_refs"])).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(WAY_NODES).parquet(path)
 
 
 def way_node_counts(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
