@@ -232,3 +232,7 @@ WRITE_KEY_VALUE_REPORT_SQL = _with("""
 SELECT coalesce(t.v, '') || chr(9) || count(*)::VARCHAR AS line FROM cur_tags
 WHERE t.k = 'addr:street' GROUP BY t.v
 """)
+
+CURRENT_NODES_SQL = _with("""
+SELECT node_id, version, changeset, uid, user_name, ts, lat, lon, tags FROM cur_nodes
+""")
