@@ -97,18 +97,32 @@ def current_elements(extract: Extract) -> DataFrame:
 
 
 def current_tagged(extract: Extract, predicate: Column | None = None,
-                   kinds: Sequence[str] = KINDS) -> DataFrame:
+                   kinds: Sequence[str] = KINDS, max_candidates: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``(element_type, id, tags)`` of current elements, optionally only those whose
-    current tags satisfy ``predicate`` (then merged candidate-first)."""
+    current tags satisfy ``predicate``.
+
+    With a predicate, the ids of all kinds that ever matched are collected into one
+    candidate table (one size check for all kinds); when it is small, only the
+    candidates' rows are merged, otherwise every row is."""
+    tables = {k: extract.table(k).select(F.col(S.KIND_ID[k]).alias("id"), "version", "ts", "tags")
+              for k in kinds}
+    few = False
+    if predicate is not None:
+        cand = None
+        for kind, table in tables.items():
+            part = table.where(predicate).select(F.lit(kind).alias("element_type"), "id").distinct()
+            cand = part if cand is None else cand.unionByName(part)
+        candidates, few = bounded(cand, max_candidates)
     parts = []
-    for kind in kinds:
-        id_col = S.KIND_ID[kind]
-        table = extract.table(kind)
-        if predicate is None:
-            cur = current_versions(table, id_col, ["tags"])
-        else:
-            cur = current_where(table, id_col, predicate, ["tags"])
-        parts.append(cur.select(F.lit(kind).alias("element_type"), F.col(id_col).alias("id"), "tags"))
+    for kind, table in tables.items():
+        rows = table
+        if predicate is not None and few:
+            ids = candidates.where(F.col("element_type") == F.lit(kind)).select("id")
+            rows = table.join(F.broadcast(ids), "id", "left_semi")
+        cur = current_versions(rows, "id", ["tags"])
+        if predicate is not None:
+            cur = cur.where(predicate)
+        parts.append(cur.select(F.lit(kind).alias("element_type"), "id", "tags"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

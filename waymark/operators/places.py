@@ -25,31 +25,34 @@ def values_in_extract(extract: Extract, values: DataFrame, key: str | None = Non
 
     ``values`` is expected to be small (distinct names).  When it is proven small it is
     broadcast: every element row's tag values are probed against it map-side, only the
-    elements that ever carried a matching value are merged to their current version,
-    and the match is repeated on their current tags.  A large ``values`` side falls
-    back to a shuffled join against the whole current extract."""
+    elements that ever carried a matching value are merged to their current version
+    (one candidate table for all kinds), and the match is repeated on their current
+    tags.  A large ``values`` side falls back to a shuffled join against the whole
+    current extract."""
     names, few = bounded(values.where(F.col("name").isNotNull()).select("name").distinct())
+    tables = {k: extract.table(k).select(F.col(S.KIND_ID[k]).alias("id"), "version", "ts", "tags")
+              for k in C.KINDS}
+    probe = F.broadcast(names) if few else names
+    few_ids = False
+    if few:
+        cand = None
+        for kind, table in tables.items():
+            hits = table.select("id", F.explode("tags").alias("t"))
+            if key is not None:
+                hits = hits.where(F.col("t.k") == F.lit(key))
+            part = (hits.join(probe, F.col("t.v") == probe["name"], "left_semi")
+                    .select(F.lit(kind).alias("element_type"), "id").distinct())
+            cand = part if cand is None else cand.unionByName(part)
+        candidates, few_ids = bounded(cand)
     matched = []
-    for kind in C.KINDS:
-        id_col = S.KIND_ID[kind]
-        table = extract.table(kind).select(id_col, "version", "ts", "tags")
-        if few:
-            probe = F.broadcast(names)
-            hits = (table.select(id_col, F.explode("tags").alias("t"))
-                    .where(F.col("t.k") == F.lit(key)) if key is not None
-                    else table.select(id_col, F.explode("tags").alias("t")))
-            cand = (hits.join(probe, F.col("t.v") == probe["name"], "left_semi")
-                    .select(id_col).distinct())
-            cand, few_ids = bounded(cand)
-            rows = table.join(F.broadcast(cand), id_col, "left_semi") if few_ids else table
-        else:
-            probe = names
-            rows = table
-        current = C.current_versions(rows, id_col, ["tags"])
-        vals = _values(current, key)
+    for kind, table in tables.items():
+        rows = table
+        if few_ids:
+            ids = candidates.where(F.col("element_type") == F.lit(kind)).select("id")
+            rows = table.join(F.broadcast(ids), "id", "left_semi")
+        vals = _values(C.current_versions(rows, "id", ["tags"]), key)
         matched.append(vals.join(probe, vals["v"] == probe["name"], "inner").select("name"))
-    out = matched[0].unionByName(matched[1]).unionByName(matched[2]).distinct()
-    return out
+    return matched[0].unionByName(matched[1]).unionByName(matched[2]).distinct()
 
 
 def normalized_values_in_extract(extract: Extract, names: DataFrame, key_fn) -> DataFrame:

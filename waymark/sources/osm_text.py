@@ -20,14 +20,24 @@ from waymark.session import ensure_checkpoint_dir
 def read_osm_text(spark: SparkSession, path: str, max_split_bytes: int | None = None) -> DataFrame:
     """file_name, line_no, line for every line of the text files under ``path``."""
     ensure_checkpoint_dir(spark)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key, None)
     if max_split_bytes is not None:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", str(max_split_bytes))
-    raw = (spark.read.option("lineSep", "\n").text(path)
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("split_start"),
-                   F.monotonically_increasing_id().alias("_row"),
-                   F.regexp_replace("value", "\r$", "").alias("line"))
-           .checkpoint(eager=True))
+        spark.conf.set(key, str(max_split_bytes))
+    try:
+        # eager: the splits are planned and the ids fixed while the setting holds
+        raw = (spark.read.option("lineSep", "\n").text(path)
+               .select(F.col("_metadata.file_path").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("split_start"),
+                       F.monotonically_increasing_id().alias("_row"),
+                       F.regexp_replace("value", "\r$", "").alias("line"))
+               .checkpoint(eager=True))
+    finally:
+        if max_split_bytes is not None:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
     splits = raw.groupBy("file_name", "split_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     in_file = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
