@@ -3,12 +3,24 @@
 Ways are linked through their nodes.  Instead of emitting every pair of ways at a
 node (quadratic at a busy junction), each way is linked only to the smallest way of
 each of its nodes, a star per node, which keeps the edge count linear in the number
-of references.  Components are then found by min-label propagation with pointer
-jumping: every round each way takes the smallest label among itself and its
-neighbours, then the label of its label.  Labels only decrease and stay inside the
-component, so when a round changes nothing every way carries the smallest way id
-of its component.  Each round is saved to the checkpoint folder, so the lineage
-stays one round long and a lost executor recomputes at most one round.
+of references.
+
+Components are then found with the alternating large-star / small-star rounds of
+Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
+
+- large-star: every way links each larger neighbour to the smallest way of its
+  neighbourhood (itself included);
+- small-star: every way links itself and each smaller neighbour to the smallest of
+  those.
+
+Both steps keep the components and only ever point an edge at a smaller way, and
+together they need O(log^2 n) rounds rather than one round per hop of the longest
+path.  Each step is one aggregation (map-side combined, so a junction shared by a
+third of all ways costs one row per task) and one join against that aggregate,
+which adaptive execution splits when a key is hot.  The rounds end when the edges
+form stars: every way points to exactly one way, and no way pointed at points on.
+Each round is saved to the checkpoint folder, so the lineage stays one round long
+and a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -28,26 +40,46 @@ def star_edges(ways: DataFrame) -> DataFrame:
             .select(F.col("way_id").alias("src"), F.col("root").alias("dst")).distinct())
 
 
-def way_components(ways: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour v > u of each way u to the smallest way around u."""
+    sym = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
+        edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
+    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (sym.where(F.col("v") > F.col("u")).join(low, "u")
+            .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Link every way u and its smaller neighbours to the smallest of them."""
+    down = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+    low = down.groupBy("u").agg(F.min("v").alias("m"))
+    joined = down.join(low, "u")
+    return (joined.select(F.col("v").alias("src"), F.col("m").alias("dst"))
+            .unionByName(joined.select(F.col("u").alias("src"), F.col("m").alias("dst")))
+            .where(F.col("src") != F.col("dst")).distinct())
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every src has one dst and no dst is itself a src."""
+    fan_out = edges.groupBy("src").count().where(F.col("count") > 1).limit(1).count()
+    if fan_out:
+        return False
+    chained = (edges.select(F.col("dst").alias("src")).distinct()
+               .join(edges.select("src"), "src", "left_semi").limit(1).count())
+    return chained == 0
+
+
+def way_components(ways: DataFrame, max_rounds: int = 200) -> DataFrame:
     """way_id, component_id (smallest way_id of the component) for every way in ``ways``."""
     spark = ways.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = star_edges(ways)
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint(eager=True)
-    labels = ways.select("way_id").distinct().withColumn("label", F.col("way_id")).checkpoint(eager=True)
+    edges = star_edges(ways).checkpoint(eager=True)
     for _ in range(max_rounds):
-        nbr = (both.join(labels.select(F.col("way_id").alias("dst"), F.col("label").alias("l")), "dst")
-               .groupBy("src").agg(F.min("l").alias("nbr")))
-        step = (labels.join(nbr, labels["way_id"] == nbr["src"], "left")
-                .select("way_id", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        hop = step.select(F.col("way_id").alias("_w"), F.col("label").alias("_l"))
-        jumped = (step.join(hop, step["label"] == hop["_w"], "left")
-                  .select("way_id", F.least("label", F.coalesce("_l", "label")).alias("label"))
-                  .checkpoint(eager=True))
-        changed = (jumped.join(labels.select("way_id", F.col("label").alias("old")), "way_id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select("way_id", F.col("label").alias("component_id"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        if _is_star_forest(edges):
+            break
+        edges = small_star(large_star(edges)).checkpoint(eager=True)
+    else:
+        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    ids = ways.select("way_id").distinct()
+    return (ids.join(edges, ids["way_id"] == edges["src"], "left")
+            .select("way_id", F.coalesce("dst", "way_id").alias("component_id")))
