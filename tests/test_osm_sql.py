@@ -43,6 +43,8 @@ CASES = [
     ("repeated_tag_keys", osm.repeated_tag_keys, osm_sql.REPEATED_TAG_KEYS_SQL, False),
     ("junction_nodes", osm.junction_nodes, osm_sql.JUNCTION_NODES_SQL, False),
     ("write_key_value_report", osm.write_key_value_report, osm_sql.WRITE_KEY_VALUE_REPORT_SQL, False),
+    ("relation_member_kinds", osm.relation_member_kinds, osm_sql.RELATION_MEMBER_KINDS_SQL, False),
+    ("stale_elements", osm.stale_elements, osm_sql.STALE_ELEMENTS_SQL, False),
 ]
 
 

@@ -14,6 +14,8 @@ CASES = [
     ("stations_on_streets", trips.stations_on_streets, trips_sql.STATIONS_ON_STREETS_SQL, False),
     ("matched_station_names", trips.matched_station_names, trips_sql.MATCHED_STATION_NAMES_SQL, False),
     ("stations_not_in_extract", trips.stations_not_in_extract, trips_sql.STATIONS_NOT_IN_EXTRACT_SQL, False),
+    ("station_tag_matches_by_key", trips.station_tag_matches_by_key,
+     trips_sql.STATION_TAG_MATCHES_BY_KEY_SQL, False),
     ("normalized_station_matches", trips.normalized_station_matches,
      trips_sql.NORMALIZED_STATION_MATCHES_SQL, False),
     ("trips_per_station", trips.trips_per_station, trips_sql.TRIPS_PER_STATION_SQL, False),

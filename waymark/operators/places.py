@@ -19,6 +19,35 @@ def _values(df: DataFrame, key: str | None) -> DataFrame:
     return entries.select(F.col("t.v").alias("v"))
 
 
+def _narrowed_tables(extract: Extract, probe: DataFrame, few: bool, key: str | None) -> dict[str, DataFrame]:
+    """Per kind, the (id, version, ts, tags) rows that can hold a match: when the names
+    are few, only the rows of elements that ever carried a matching value (one
+    size-checked candidate table for all kinds); otherwise every row."""
+    tables = {k: extract.table(k).select(F.col(S.KIND_ID[k]).alias("id"), "version", "ts", "tags")
+              for k in C.KINDS}
+    if not few:
+        return tables
+    cand = None
+    for kind, table in tables.items():
+        hits = table.select("id", F.explode("tags").alias("t"))
+        if key is not None:
+            hits = hits.where(F.col("t.k") == F.lit(key))
+        part = (hits.join(probe, F.col("t.v") == probe["name"], "left_semi")
+                .select(F.lit(kind).alias("element_type"), "id").distinct())
+        cand = part if cand is None else cand.unionByName(part)
+    candidates, few_ids = bounded(cand)
+    if not few_ids:
+        return tables
+    return {kind: table.join(F.broadcast(candidates.where(F.col("element_type") == F.lit(kind)).select("id")),
+                             "id", "left_semi")
+            for kind, table in tables.items()}
+
+
+def _probe(values: DataFrame) -> tuple[DataFrame, bool]:
+    names, few = bounded(values.where(F.col("name").isNotNull()).select("name").distinct())
+    return (F.broadcast(names) if few else names), few
+
+
 def values_in_extract(extract: Extract, values: DataFrame, key: str | None = None) -> DataFrame:
     """The rows of ``values`` (one string column ``name``) equal to the value of some
     tag entry (of ``key``, or any key) of a current element.  Null names never match.
@@ -29,32 +58,28 @@ def values_in_extract(extract: Extract, values: DataFrame, key: str | None = Non
     (one candidate table for all kinds), and the match is repeated on their current
     tags.  A large ``values`` side falls back to a shuffled join against the whole
     current extract."""
-    names, few = bounded(values.where(F.col("name").isNotNull()).select("name").distinct())
-    tables = {k: extract.table(k).select(F.col(S.KIND_ID[k]).alias("id"), "version", "ts", "tags")
-              for k in C.KINDS}
-    probe = F.broadcast(names) if few else names
-    few_ids = False
-    if few:
-        cand = None
-        for kind, table in tables.items():
-            hits = table.select("id", F.explode("tags").alias("t"))
-            if key is not None:
-                hits = hits.where(F.col("t.k") == F.lit(key))
-            part = (hits.join(probe, F.col("t.v") == probe["name"], "left_semi")
-                    .select(F.lit(kind).alias("element_type"), "id").distinct())
-            cand = part if cand is None else cand.unionByName(part)
-        candidates, few_ids = bounded(cand)
+    probe, few = _probe(values)
     matched = []
-    for kind, table in tables.items():
-        rows = table
-        if few_ids:
-            ids = candidates.where(F.col("element_type") == F.lit(kind)).select("id")
-            rows = table.join(F.broadcast(ids), "id", "left_semi")
+    for rows in _narrowed_tables(extract, probe, few, key).values():
         vals = _values(C.current_versions(rows, "id", ["tags"]), key)
         matched.append(vals.join(probe, vals["v"] == probe["name"], "inner").select("name"))
     return matched[0].unionByName(matched[1]).unionByName(matched[2]).distinct()
 
 
+def value_matches_by_key(extract: Extract, values: DataFrame) -> DataFrame:
+    """(name, k, n_elements): for each row of ``values`` equal to a tag value of the
+    current extract, the keys it appears under and how many current elements carry
+    it under that key (an element repeating the entry counts once)."""
+    probe, few = _probe(values)
+    parts = []
+    for kind, rows in _narrowed_tables(extract, probe, few, None).items():
+        entries = C.current_versions(rows, "id", ["tags"]).select("id", F.explode("tags").alias("t"))
+        parts.append(entries.join(probe, entries["t.v"] == probe["name"], "inner").select(
+            "name", F.col("t.k").alias("k"), F.lit(kind).alias("element_type"), "id"))
+    hits = parts[0].unionByName(parts[1]).unionByName(parts[2]).distinct()
+    return hits.groupBy("name", "k").agg(F.count(F.lit(1)).cast("bigint").alias("n_elements"))
+
+
 def normalized_values_in_extract(extract: Extract, names: DataFrame, key_fn) -> DataFrame:
     """(name) rows of ``names`` whose ``key_fn`` key equals the key of some current tag value.
 

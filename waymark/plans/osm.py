@@ -216,6 +216,64 @@ def elements_per_editor(spark: SparkSession, folder: str, extract: Extract | Non
         F.count(F.when(F.col("kind") == "relation", 1)).cast("bigint").alias("n_relations"))
 
 
+
+def relation_member_kinds(spark: SparkSession, folder: str, extract: Extract | None = None,
+                          max_refs: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Per relation type (value of the first ``type`` tag, null when absent): current
+    relations, their node, way and relation member entries, and the entries whose
+    element is not in the extract (unknown member types and null refs included).
+
+    Member counts come from the member arrays themselves and combine map-side per
+    type.  Only the missing count needs the element tables: the distinct member
+    references are size-checked, and when few they are broadcast into a semi-join
+    against each table, so even a very large node table is probed where it lies and
+    never shuffled.  Otherwise the references are joined with a shuffle."""
+    ex = _ex(spark, folder, extract)
+    rels = C.current_relations(ex, ["members", "tags"]).select(
+        tag_value("type").alias("relation_type"), "members")
+
+    def of_kind(kind: str):
+        return F.coalesce(F.size(F.filter("members", lambda m: m["type"] == F.lit(kind))), F.lit(0))
+
+    totals = rels.groupBy("relation_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_relations"),
+        *[F.sum(of_kind(k)).cast("bigint").alias(f"n_{k}_members") for k in C.KINDS])
+    refs = rels.select("relation_type", F.explode("members").alias("m")).select(
+        "relation_type", F.col("m.type").alias("element_type"), F.col("m.ref").alias("id"))
+    wanted, few = bounded(refs.select("element_type", "id").distinct(), max_refs)
+    present = None
+    for kind in C.KINDS:
+        want = wanted.where(F.col("element_type") == F.lit(kind)).select("id")
+        ids = ex.table(kind).select(F.col(S.KIND_ID[kind]).alias("id"))
+        hit = ids.join(F.broadcast(want) if few else want, "id", "left_semi").select(
+            F.lit(kind).alias("element_type"), "id")
+        present = hit if present is None else present.unionByName(hit)
+    missing = (refs.join(present, ["element_type", "id"], "left_anti")
+               .groupBy("relation_type").agg(F.count(F.lit(1)).alias("_missing")))
+    joined = totals.join(missing, totals["relation_type"].eqNullSafe(missing["relation_type"]), "left")
+    return joined.select(totals["relation_type"], "n_relations", "n_node_members", "n_way_members",
+                         "n_relation_members",
+                         F.coalesce("_missing", F.lit(0)).cast("bigint").alias("n_missing_members"))
+
+
+def stale_elements(spark: SparkSession, folder: str, before: str = "2015-01-01",
+                   extract: Extract | None = None) -> DataFrame:
+    """Per kind and editor (uid; a null uid is its own row): current elements whose
+    newest version was saved before ``before`` (read in the session time zone), and
+    the latest of those edit times.  Elements without a time are left out: their age
+    is unknown."""
+    ex = _ex(spark, folder, extract)
+    cutoff = F.to_timestamp(F.lit(before))
+    parts = []
+    for kind in C.KINDS:
+        id_col = S.KIND_ID[kind]
+        cur = C.current_versions(ex.table(kind).select(id_col, "version", "ts", "uid"), id_col, ["ts", "uid"])
+        parts.append(cur.where(F.col("ts") < cutoff).select(F.lit(kind).alias("element_type"), "uid", "ts"))
+    stale = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return stale.groupBy("element_type", "uid").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_elements"), F.max("ts").alias("newest_edit"))
+
+
 # ---------------------------------------------------------------- ways and nodes
 
 def build_way_nodes(spark: SparkSession, folder: str, extract: Extract | None = None,

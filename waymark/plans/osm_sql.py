@@ -236,3 +236,29 @@ WHERE t.k = 'addr:street' GROUP BY t.v
 CURRENT_NODES_SQL = _with("""
 SELECT node_id, version, changeset, uid, user_name, ts, lat, lon, tags FROM cur_nodes
 """)
+
+RELATION_MEMBER_KINDS_SQL = _with("""
+, rel AS (SELECT list_filter(tags, lambda t: t.k = 'type')[1].v AS relation_type, members FROM cur_relations),
+present AS (SELECT 'node' AS element_type, node_id AS id FROM osm_nodes
+    UNION SELECT 'way', way_id FROM osm_ways UNION SELECT 'relation', relation_id FROM osm_relations),
+refs AS (SELECT relation_type, unnest(members) AS m FROM rel),
+missing AS (SELECT relation_type, count(*) AS n FROM refs r
+    WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.element_type = r.m.type AND p.id = r.m.ref)
+    GROUP BY relation_type),
+totals AS (SELECT relation_type, count(*) AS n_relations,
+    coalesce(sum(len(list_filter(members, lambda m: m.type = 'node'))), 0) AS n_node_members,
+    coalesce(sum(len(list_filter(members, lambda m: m.type = 'way'))), 0) AS n_way_members,
+    coalesce(sum(len(list_filter(members, lambda m: m.type = 'relation'))), 0) AS n_relation_members
+    FROM rel GROUP BY relation_type)
+SELECT t.relation_type, t.n_relations::BIGINT AS n_relations, t.n_node_members::BIGINT AS n_node_members,
+       t.n_way_members::BIGINT AS n_way_members, t.n_relation_members::BIGINT AS n_relation_members,
+       coalesce(m.n, 0)::BIGINT AS n_missing_members
+FROM totals t LEFT JOIN missing m ON t.relation_type IS NOT DISTINCT FROM m.relation_type
+""")
+
+STALE_ELEMENTS_SQL = _with("""
+SELECT element_type, uid, count(*)::BIGINT AS n_elements, max(ts) AS newest_edit
+FROM (SELECT 'node' AS element_type, uid, ts FROM cur_nodes UNION ALL SELECT 'way', uid, ts FROM cur_ways
+      UNION ALL SELECT 'relation', uid, ts FROM cur_relations) e
+WHERE ts < TIMESTAMPTZ '2015-01-01 00:00:00+00' GROUP BY element_type, uid
+""")

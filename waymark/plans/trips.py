@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from waymark import schema as S
 from waymark.functions.names import name_key
 from waymark.operators import trips as TR
-from waymark.operators.places import normalized_values_in_extract, values_in_extract
+from waymark.operators.places import normalized_values_in_extract, value_matches_by_key, values_in_extract
 from waymark.operators.ranking import top_k
 from waymark.session import work_path
 from waymark.sources.tables import Extract, read_extract, read_stations, read_trips, stations_path, trips_path
@@ -80,6 +80,16 @@ def stations_not_in_extract(spark: SparkSession, folder: str, trips: DataFrame |
     return counts.join(names.select(F.col("name").alias("place")), "place", "left_anti")
 
 
+def station_tag_matches_by_key(spark: SparkSession, folder: str, trips: DataFrame | None = None,
+                               extract: Extract | None = None) -> DataFrame:
+    """For each start-station name equal to a tag value of the extract, the tag keys
+    (name, addr:street, ...) it matches under and the number of current elements
+    carrying it there: place, k, n_elements."""
+    names = TR.trips_per_station(_trips(spark, folder, trips)).select(F.col("place").alias("name"))
+    return value_matches_by_key(_ex(spark, folder, extract), names).select(
+        F.col("name").alias("place"), "k", "n_elements")
+
+
 def normalized_station_matches(spark: SparkSession, folder: str, trips: DataFrame | None = None,
                                extract: Extract | None = None) -> DataFrame:
     """Distinct (place, description) whose name matches a tag value ignoring case,

@@ -85,3 +85,10 @@ DEDUPE_BIKE_TRIPS_SQL = f"SELECT DISTINCT {_TRIP_COLS} FROM bike_trips"
 INVALID_BIKE_TRIPS_SQL = f"SELECT {_TRIP_COLS} FROM bike_trips WHERE ended_at < started_at"
 
 LOAD_BIKE_TRIPS_SQL = f"SELECT {_TRIP_COLS} FROM bike_trips"
+
+STATION_TAG_MATCHES_BY_KEY_SQL = _with("""
+SELECT n.name AS place, c.t.k AS k, count(DISTINCT c.element_type || ':' || c.id::VARCHAR)::BIGINT AS n_elements
+FROM cur_tags c JOIN (SELECT DISTINCT start_station_name AS name FROM bike_trips
+                      WHERE start_station_name IS NOT NULL) n ON c.t.v = n.name
+GROUP BY n.name, c.t.k
+""")
