@@ -97,6 +97,10 @@ def test_quantiles_and_average_empty(spark):
     assert [tuple(r) for r in osm.building_count(spark, "", extract=ex).collect()] == [(0,)]
 
 
+def _row_key(r):
+    return repr(tuple(r))
+
+
 def test_trips_csv_round_trip_by_header(spark):
     folder = sf_dir("odd")
     t = read_trips(spark, os.path.join(folder, "bike_trips.parquet"))
@@ -104,8 +108,7 @@ def test_trips_csv_round_trip_by_header(spark):
     write_trips_csv(t, out, columns=list(reversed(S.TRIP_COLUMNS)))
     back = read_trips_csv(spark, out)
     assert back.columns == S.TRIP_COLUMNS
-    key = lambda r: repr(tuple(r))
-    assert sorted(back.collect(), key=key) == sorted(t.collect(), key=key)
+    assert sorted(back.collect(), key=_row_key) == sorted(t.collect(), key=_row_key)
     loaded = trips.load_bike_trips(spark, out)
     assert loaded.count() == t.count()
 
@@ -116,8 +119,7 @@ def test_merge_current_laws(spark):
     nodes = spark.read.parquet(os.path.join(folder, "osm_nodes.parquet"))
     from waymark.operators.current import as_elements
     again = osm.merge_current(cur, as_elements(nodes.select(*[f.name for f in S.NODES.fields]), "node"))
-    key = lambda r: repr(tuple(r))
-    assert sorted(again.select(*cur.columns).collect(), key=key) == sorted(cur.collect(), key=key)
+    assert sorted(again.select(*cur.columns).collect(), key=_row_key) == sorted(cur.collect(), key=_row_key)
     # an older version read after a newer one never wins
     rows = [(1, 2, None), (1, 1, None), (2, None, None), (2, 1, None)]
     df = spark.createDataFrame(rows, "node_id bigint, version bigint, ts timestamp")
