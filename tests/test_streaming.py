@@ -106,3 +106,32 @@ def test_osm_ingest_stream(spark):
     assert _bag(got) == _bag(want)
     rej = jobs.streaming_rejected_osm_records(spark, out)
     assert _bag(rej) == _bag(ingest.rejected_osm_records(spark, "", lines=both))
+
+
+def test_compacted_snapshots_give_the_same_answer(spark):
+    folder = sf_dir("odd")
+    t = read_trips(spark, os.path.join(folder, "bike_trips.parquet"))
+    nodes = read_nodes(spark, os.path.join(folder, "osm_nodes.parquet"))
+    base = tempfile.mkdtemp(prefix="stream-compact-")
+    for name, table, run, read, compact, want in (
+            ("trips", t, jobs.run_trips_per_station, jobs.read_counts, jobs.compact_counts,
+             trips.trips_per_station(spark, folder)),
+            ("nodes", nodes, jobs.run_current_nodes, jobs.read_current_nodes, jobs.compact_current_nodes,
+             current_versions(nodes, "node_id").select(*[f.name for f in S.NODES.fields]))):
+        staged, src = os.path.join(base, name, "staged"), os.path.join(base, name, "in")
+        out, ck = os.path.join(base, name, "out"), os.path.join(base, name, "ck")
+        results = os.path.join(out, "counts" if name == "trips" else "changes")
+        _split_to_files(table, staged, 3)
+        os.makedirs(src)
+        os.rename(os.path.join(staged, "part0.parquet"), os.path.join(src, "part0.parquet"))
+        os.rename(os.path.join(staged, "part1.parquet"), os.path.join(src, "part1.parquet"))
+        run(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+        snap1 = os.path.join(base, name, "snap1")
+        assert compact(spark, results, snap1) == 1
+        os.rename(os.path.join(staged, "part2.parquet"), os.path.join(src, "part2.parquet"))
+        run(spark, src, out, ck, max_files_per_trigger=1).awaitTermination()
+        assert _bag(read(spark, results, snapshot=snap1)) == _bag(want), name
+        snap2 = os.path.join(base, name, "snap2")
+        assert compact(spark, results, snap2, snapshot=snap1) == 2
+        assert _bag(read(spark, results, snapshot=snap2)) == _bag(want), name
+        assert _bag(read(spark, results)) == _bag(want), name

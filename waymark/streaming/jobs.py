@@ -46,6 +46,35 @@ def _read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(root)
 
 
+def _read_since(spark: SparkSession, root: str, schema: T.StructType, snapshot: str | None) -> DataFrame:
+    """The batch folders under ``root``, or, given a snapshot written by ``_compact``,
+    that snapshot plus only the batches newer than the last one it covers."""
+    batches = _read_batches(spark, root, schema)
+    if snapshot is None:
+        return batches
+    snap = spark.read.schema(schema).parquet(snapshot)
+    covered = snap.agg(F.max(BATCH)).first()[0]
+    if covered is None:
+        return batches.unionByName(snap)
+    return snap.unionByName(batches.where(F.col(BATCH) > F.lit(covered)))
+
+
+def _compact(spark: SparkSession, root: str, schema: T.StructType, merge, out: str,
+             snapshot: str | None) -> int | None:
+    """Write ``merge`` of every batch so far (starting from an earlier snapshot, if
+    given) to the new folder ``out``, tagged with the last batch it covers.
+
+    Batch folders are left in place; readers given the snapshot skip the batches it
+    covers.  The covered batch is fixed before the merge is read, so batches that
+    land meanwhile are simply left for the next compaction."""
+    rows = _read_since(spark, root, schema, snapshot)
+    covered = rows.agg(F.max(BATCH)).first()[0]
+    upto = rows.where(F.col(BATCH) <= F.lit(covered)) if covered is not None else rows.limit(0)
+    merged = merge(upto.drop(BATCH)).withColumn(BATCH, F.lit(covered).cast("bigint"))
+    merged.select(*[f.name for f in schema.fields]).write.mode("errorifexists").parquet(out)
+    return covered
+
+
 def _write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -72,10 +101,19 @@ def running_counts(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_trips"))
 
 
-def read_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """The current count per place: counts only grow, so the largest written is the newest."""
-    return (_read_batches(spark, counts_dir, COUNTS).groupBy("place")
-            .agg(F.max("n_trips").alias("n_trips")))
+def _newest_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("place").agg(F.max("n_trips").alias("n_trips"))
+
+
+def read_counts(spark: SparkSession, counts_dir: str, snapshot: str | None = None) -> DataFrame:
+    """The current count per place: counts only grow, so the largest written is the
+    newest.  ``snapshot`` names a compaction of the earlier batches."""
+    return _newest_counts(_read_since(spark, counts_dir, COUNTS, snapshot))
+
+
+def compact_counts(spark: SparkSession, counts_dir: str, out: str, snapshot: str | None = None) -> int | None:
+    """Write the current counts of all batches so far to ``out``; returns the last batch covered."""
+    return _compact(spark, counts_dir, COUNTS, _newest_counts, out, snapshot)
 
 
 def run_trips_per_station(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -144,10 +182,20 @@ def streaming_top_start_places(spark: SparkSession, folder: str, n: int = 10, ou
 
 # ---------------------------------------------------------------- current nodes
 
-def read_current_nodes(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """Merge every written batch of node versions: one current row per node_id."""
-    changes = _read_batches(spark, changes_dir, _with_batch(S.NODES)).drop(BATCH)
-    return current_versions(changes, "node_id").select(*[f.name for f in S.NODES.fields])
+def _newest_nodes(rows: DataFrame) -> DataFrame:
+    return current_versions(rows, "node_id").select(*[f.name for f in S.NODES.fields])
+
+
+def read_current_nodes(spark: SparkSession, changes_dir: str, snapshot: str | None = None) -> DataFrame:
+    """Merge every written batch of node versions: one current row per node_id.
+    ``snapshot`` names a compaction of the earlier batches."""
+    return _newest_nodes(_read_since(spark, changes_dir, _with_batch(S.NODES), snapshot).drop(BATCH))
+
+
+def compact_current_nodes(spark: SparkSession, changes_dir: str, out: str,
+                          snapshot: str | None = None) -> int | None:
+    """Write the current nodes of all batches so far to ``out``; returns the last batch covered."""
+    return _compact(spark, changes_dir, _with_batch(S.NODES), _newest_nodes, out, snapshot)
 
 
 def run_current_nodes(spark: SparkSession, source: str, out: str, checkpoint: str,
