@@ -67,11 +67,29 @@ def test_top_places_stream(spark):
     out = os.path.join(base, "out")
     jobs.run_top_start_places(spark, src, read_extract(spark, folder), out, os.path.join(base, "ck"),
                               max_files_per_trigger=1).awaitTermination()
-    got = [tuple(r) for r in spark.read.parquet(os.path.join(out, "top")).orderBy(F.desc("n_trips"), "place").collect()]
+    got = [tuple(r) for r in jobs.read_top(spark, out).collect()]
     assert got == [tuple(r) for r in trips.top_start_places(spark, folder).collect()]
     assert [tuple(r) for r in jobs.streaming_top_start_places(spark, folder).collect()] == got
 
 
+def test_top_places_stream_small_batches_and_restart(spark):
+    folder = sf_dir("odd")
+    t = read_trips(spark, os.path.join(folder, "bike_trips.parquet"))
+    base = tempfile.mkdtemp(prefix="stream-top-odd-")
+    staged, src, out, ck = (os.path.join(base, d) for d in ("staged", "in", "out", "ck"))
+    _split_to_files(t, staged, 5)
+    os.makedirs(src)
+    for i in range(3):
+        os.rename(os.path.join(staged, f"part{i}.parquet"), os.path.join(src, f"part{i}.parquet"))
+    extract = read_extract(spark, folder)
+    jobs.run_top_start_places(spark, src, extract, out, ck, n=3, max_files_per_trigger=1).awaitTermination()
+    for i in range(3, 5):
+        os.rename(os.path.join(staged, f"part{i}.parquet"), os.path.join(src, f"part{i}.parquet"))
+    jobs.run_top_start_places(spark, src, extract, out, ck, n=3, max_files_per_trigger=1).awaitTermination()
+    got = [tuple(r) for r in jobs.read_top(spark, out).collect()]
+    assert got == [tuple(r) for r in trips.top_start_places(spark, folder, n=3).collect()]
+
+
 def test_current_nodes_stream_any_order(spark):
     folder = sf_dir("odd")
     nodes = read_nodes(spark, os.path.join(folder, "osm_nodes.parquet"))

@@ -141,12 +141,23 @@ PROBED = T.StructType([T.StructField("name", T.StringType()), T.StructField("mat
                        T.StructField(BATCH, T.LongType())])
 
 
+TOP = T.StructType([T.StructField("place", T.StringType()), T.StructField("n_trips", T.LongType()),
+                    T.StructField(BATCH, T.LongType())])
+
+
 def run_top_start_places(spark: SparkSession, source: str, extract: Extract, out: str, checkpoint: str,
                          n: int = 10, max_files_per_trigger: int | None = None,
                          once: bool = True) -> StreamingQuery:
     """Keep ``out/top`` equal to the ``n`` busiest start names that are tag values of
-    the (fixed) extract.  Each batch appends its updated counts, probes only names
-    never probed before against the extract, and rewrites the small top table."""
+    the (fixed) extract.
+
+    Each batch appends its updated counts and probes only names never probed before
+    against the extract.  Counts only grow, so a place outside the previous top can
+    enter it only if this batch raised its count: the new top is the top of the
+    previous top and this batch's updated, matched places, and a batch costs what it
+    brings, not the history of the stream.  Every batch writes its top to a folder of
+    its own, computed from the top of the batch before, so a replayed batch gives
+    the same table again."""
     counts_dir, probed_dir, top_dir = (os.path.join(out, d) for d in ("counts", "probed", "top"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -160,13 +171,28 @@ def run_top_start_places(spark: SparkSession, source: str, extract: Extract, out
                   .select("name", F.coalesce("hit", F.lit(False)).alias("matched")))
         _write_batch(probed, probed_dir, batch_id)
         matched = _read_batches(spark, probed_dir, PROBED).where("matched").select(F.col("name").alias("place"))
-        counts = read_counts(spark, counts_dir).join(matched, "place", "left_semi")
-        top_k(counts, "n_trips", n, ["place"]).write.mode("overwrite").parquet(top_dir)
+        updated = written.join(matched, "place", "left_semi").select("place", "n_trips")
+        tops = _read_batches(spark, top_dir, TOP).where(F.col(BATCH) < F.lit(batch_id))
+        before = tops.agg(F.max(BATCH)).first()[0]
+        if before is not None:
+            updated = updated.unionByName(tops.where(F.col(BATCH) == F.lit(before)).select("place", "n_trips"))
+        top = top_k(_newest_counts(updated), "n_trips", n, ["place"])
+        _write_batch(top, top_dir, batch_id)
 
     trips = read_stream(spark, source, S.TRIPS, max_files_per_trigger)
     return _start(running_counts(trips), handle, checkpoint, "update", once)
 
 
+def read_top(spark: SparkSession, out: str) -> DataFrame:
+    """The top table of the newest batch: place, n_trips, busiest first."""
+    tops = _read_batches(spark, os.path.join(out, "top"), TOP)
+    newest = tops.agg(F.max(BATCH)).first()[0]
+    if newest is None:
+        return tops.select("place", "n_trips")
+    return (tops.where(F.col(BATCH) == F.lit(newest)).select("place", "n_trips")
+            .orderBy(F.col("n_trips").desc(), "place"))
+
+
 def streaming_top_start_places(spark: SparkSession, folder: str, n: int = 10, out: str | None = None,
                                checkpoint: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -176,8 +202,7 @@ def streaming_top_start_places(spark: SparkSession, folder: str, n: int = 10, ou
     extract = read_extract(spark, folder)
     run_top_start_places(spark, trips_path(folder), extract, out, checkpoint, n,
                          max_files_per_trigger).awaitTermination()
-    schema = T.StructType([T.StructField("place", T.StringType()), T.StructField("n_trips", T.LongType())])
-    return _read_batches(spark, os.path.join(out, "top"), schema).orderBy(F.col("n_trips").desc(), "place")
+    return read_top(spark, out)
 
 
 # ---------------------------------------------------------------- current nodes
