@@ -80,17 +80,17 @@ def value_matches_by_key(extract: Extract, values: DataFrame) -> DataFrame:
     return hits.groupBy("name", "k").agg(F.count(F.lit(1)).cast("bigint").alias("n_elements"))
 
 
-def normalized_values_in_extract(extract: Extract, names: DataFrame, key_fn) -> DataFrame:
-    """(name) rows of ``names`` whose ``key_fn`` key equals the key of some current tag value.
-
-    The key function (a Pandas UDF) runs on distinct names and on distinct tag values
-    only; the raw values whose key matches a station key are few, and those are then
-    checked exactly against the current extract with ``values_in_extract``."""
-    keyed, few = bounded(names.where(F.col("name").isNotNull()).select("name").distinct()
-                         .withColumn("nkey", key_fn(F.col("name"))))
+def normalized_values_in_extract(extract: Extract, names: DataFrame, with_key) -> DataFrame:
+    """(name) rows of ``names`` whose key equals the key of some current tag value;
+    ``with_key(df, column, out)`` adds the key of ``column`` as ``out``.
+
+    The key runs on distinct names and on distinct tag values only; the raw values
+    whose key matches a station key are few, and those are then checked exactly against the current extract with ``values_in_extract``."""
+    keyed, few = bounded(with_key(names.where(F.col("name").isNotNull()).select("name").distinct(),
+                                  "name", "nkey"))
     parts = [_values(extract.table(k).select("tags"), None) for k in C.KINDS]
     raw = parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("v").isNotNull()).distinct()
-    raw_keyed = raw.withColumn("vkey", key_fn(F.col("v")))
+    raw_keyed = with_key(raw, "v", "vkey")
     keys = keyed.select("nkey").distinct()
     cand = raw_keyed.join(F.broadcast(keys) if few else keys, raw_keyed["vkey"] == keys["nkey"], "left_semi")
     cand, _ = bounded(cand)

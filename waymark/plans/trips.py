@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark import schema as S
-from waymark.functions.names import name_key
+from waymark.functions.names import with_name_key
 from waymark.operators import trips as TR
 from waymark.operators.places import normalized_values_in_extract, value_matches_by_key, values_in_extract
 from waymark.operators.ranking import top_k
@@ -96,7 +96,7 @@ def normalized_station_matches(spark: SparkSession, folder: str, trips: DataFram
     surrounding white space and Unicode composition."""
     pairs = TR.distinct_start_stations(_trips(spark, folder, trips)).where(F.col("place").isNotNull())
     names = normalized_values_in_extract(
-        _ex(spark, folder, extract), pairs.select(F.col("place").alias("name")), name_key)
+        _ex(spark, folder, extract), pairs.select(F.col("place").alias("name")), with_name_key)
     return pairs.join(names.select(F.col("name").alias("place")), "place", "left_semi")
 
 
