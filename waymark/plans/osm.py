@@ -460,6 +460,46 @@ def junction_nodes(spark: SparkSession, folder: str, extract: Extract | None = N
             .where(F.col("n_ways") >= 2))
 
 
+EARTH_RADIUS_KM = 6371.0088  # mean Earth radius (IUGG)
+
+
+def _great_circle_km(lat1, lon1, lat2, lon2):
+    """Haversine distance in km between two points given in degrees."""
+    dlat = F.radians(lat2 - lat1)
+    dlon = F.radians(lon2 - lon1)
+    h = (F.pow(F.sin(dlat / 2), 2)
+         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2))
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
+
+
+def highway_length_per_type(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
+    """Per highway type (value of the first ``highway`` tag): current highway ways and
+    their great-circle length in km (rounded to metres), summed over consecutive node
+    references whose nodes are both in the extract with a position.
+
+    References join the current node positions on node_id (adaptive execution
+    splits a node shared by very many ways).  Consecutive references are then paired
+    by joining on (way_id, pos) with (way_id, pos - 1): that key is unique per
+    reference, so even a way with a huge number of nodes spreads over all tasks,
+    which a window per way would not.  Segment lengths sum per type map-side."""
+    ex = _ex(spark, folder, extract)
+    ways = _highway_ways(ex, ["node_refs"]).select(
+        "way_id", tag_value("highway").alias("highway_type"), "node_refs")
+    refs = ways.select("way_id", "highway_type", F.posexplode("node_refs").alias("pos", "node_id"))
+    coords = (C.current_nodes(ex, ["lat", "lon"])
+              .where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+    located = refs.join(coords, "node_id").select("way_id", "highway_type", "pos", "lat", "lon")
+    nxt = located.select(F.col("way_id").alias("_w"), (F.col("pos") - 1).alias("_p"),
+                         F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    segments = located.join(nxt, (located["way_id"] == nxt["_w"]) & (located["pos"] == nxt["_p"]))
+    lengths = segments.groupBy("highway_type").agg(
+        F.sum(_great_circle_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))).alias("_km"))
+    counts = ways.groupBy("highway_type").agg(F.count(F.lit(1)).cast("bigint").alias("n_ways"))
+    joined = counts.join(lengths, counts["highway_type"].eqNullSafe(lengths["highway_type"]), "left")
+    return joined.select(counts["highway_type"], "n_ways",
+                         F.round(F.coalesce("_km", F.lit(0.0)), 3).alias("length_km"))
+
+
 def road_network_components(spark: SparkSession, folder: str, extract: Extract | None = None,
                             max_rounds: int = 10_000) -> DataFrame:
     """Connected parts of the road network: way_id, component_id (smallest way_id)."""

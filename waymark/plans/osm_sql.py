@@ -262,3 +262,17 @@ FROM (SELECT 'node' AS element_type, uid, ts FROM cur_nodes UNION ALL SELECT 'wa
       UNION ALL SELECT 'relation', uid, ts FROM cur_relations) e
 WHERE ts < TIMESTAMPTZ '2015-01-01 00:00:00+00' GROUP BY element_type, uid
 """)
+
+HIGHWAY_LENGTH_PER_TYPE_SQL = _with("""
+, refs AS (SELECT way_id, htype, generate_subscripts(node_refs, 1) - 1 AS pos, unnest(node_refs) AS node_id
+    FROM highway_ways),
+loc AS (SELECT r.way_id, r.htype, r.pos, n.lat, n.lon FROM refs r JOIN cur_nodes n ON r.node_id = n.node_id
+    WHERE n.lat IS NOT NULL AND n.lon IS NOT NULL),
+seg AS (SELECT a.htype, 2 * 6371.0088 * asin(sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))) AS km
+    FROM loc a JOIN loc b ON a.way_id = b.way_id AND b.pos = a.pos + 1),
+lens AS (SELECT htype, sum(km) AS km FROM seg GROUP BY htype),
+cnt AS (SELECT htype, count(*) AS n FROM highway_ways GROUP BY htype)
+SELECT c.htype AS highway_type, c.n::BIGINT AS n_ways, round(coalesce(l.km, 0), 3) AS length_km
+FROM cnt c LEFT JOIN lens l ON c.htype IS NOT DISTINCT FROM l.htype
+""")
