@@ -25,6 +25,8 @@ CASES = [
     ("station_description_variants", trips.station_description_variants,
      trips_sql.STATION_DESCRIPTION_VARIANTS_SQL, False),
     ("station_name_mismatches", trips.station_name_mismatches, trips_sql.STATION_NAME_MISMATCHES_SQL, False),
+    ("station_flows", trips.station_flows, trips_sql.STATION_FLOWS_SQL, False),
+    ("top_trip_routes", trips.top_trip_routes, trips_sql.TOP_TRIP_ROUTES_SQL, True),
     ("dedupe_bike_trips", trips.dedupe_bike_trips, trips_sql.DEDUPE_BIKE_TRIPS_SQL, False),
     ("invalid_bike_trips", trips.invalid_bike_trips, trips_sql.INVALID_BIKE_TRIPS_SQL, False),
 ]

@@ -21,6 +21,26 @@ def trips_per_station_and_description(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_trips"))
 
 
+def station_flows(trips: DataFrame) -> DataFrame:
+    """place, n_starts, n_ends, net_flow (starts minus ends) per station name as
+    written; a null name is a station of its own.  Each trip yields a start row and an
+    end row that are summed in one aggregation (map-side combined), so no join of two
+    per-station tables is needed."""
+    starts = trips.select(F.col("start_station_name").alias("place"),
+                          F.lit(1).alias("s"), F.lit(0).alias("e"))
+    ends = trips.select(F.col("end_station_name").alias("place"), F.lit(0).alias("s"), F.lit(1).alias("e"))
+    sums = starts.unionByName(ends).groupBy("place").agg(
+        F.sum("s").cast("bigint").alias("n_starts"), F.sum("e").cast("bigint").alias("n_ends"))
+    return sums.withColumn("net_flow", F.col("n_starts") - F.col("n_ends"))
+
+
+def route_counts(trips: DataFrame) -> DataFrame:
+    """start_place, end_place, n_trips per (start name, end name) pair, nulls as values."""
+    return trips.groupBy(F.col("start_station_name").alias("start_place"),
+                         F.col("end_station_name").alias("end_place")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_trips"))
+
+
 def distinct_start_stations(trips: DataFrame) -> DataFrame:
     """Distinct (place, description) pairs; nulls are values of their own."""
     return trips.select(F.col("start_station_name").alias("place"),

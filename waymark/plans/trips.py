@@ -111,6 +111,17 @@ def trips_per_station_and_description(spark: SparkSession, folder: str,
     return TR.trips_per_station_and_description(_trips(spark, folder, trips))
 
 
+def station_flows(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
+    """Trips started and ended per station name, and their difference (bikes gained
+    or lost): place, n_starts, n_ends, net_flow."""
+    return TR.station_flows(_trips(spark, folder, trips))
+
+
+def top_trip_routes(spark: SparkSession, folder: str, n: int = 10, trips: DataFrame | None = None) -> DataFrame:
+    """The ``n`` most frequent (start name, end name) pairs: start_place, end_place, n_trips."""
+    return top_k(TR.route_counts(_trips(spark, folder, trips)), "n_trips", n, ["start_place", "end_place"])
+
+
 def distinct_start_stations(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """Distinct (place, description) pairs of all trips, nulls as values."""
     return TR.distinct_start_stations(_trips(spark, folder, trips))

@@ -92,3 +92,16 @@ FROM cur_tags c JOIN (SELECT DISTINCT start_station_name AS name FROM bike_trips
                       WHERE start_station_name IS NOT NULL) n ON c.t.v = n.name
 GROUP BY n.name, c.t.k
 """)
+
+STATION_FLOWS_SQL = """
+SELECT place, sum(s)::BIGINT AS n_starts, sum(e)::BIGINT AS n_ends, (sum(s) - sum(e))::BIGINT AS net_flow
+FROM (SELECT start_station_name AS place, 1 AS s, 0 AS e FROM bike_trips
+      UNION ALL SELECT end_station_name, 0, 1 FROM bike_trips) f
+GROUP BY place
+"""
+
+TOP_TRIP_ROUTES_SQL = """
+SELECT start_station_name AS start_place, end_station_name AS end_place, count(*)::BIGINT AS n_trips
+FROM bike_trips GROUP BY start_station_name, end_station_name
+ORDER BY n_trips DESC, start_place ASC NULLS LAST, end_place ASC NULLS LAST LIMIT 10
+"""
