@@ -130,10 +130,13 @@ def test_report_writes_every_analysis(spark):
     out = tempfile.mkdtemp(prefix="report-")
     folder = sf_dir("sf0.001")
     summary = {r.analysis: r.n_rows for r in report.osm_extract_report(spark, folder, out=out).collect()}
-    assert set(summary) == set(report.EXTRACT_ANALYSES) | set(report.TRIP_ANALYSES)
+    assert set(summary) == set(report.EXTRACT_ANALYSES) | set(report.TRIP_ANALYSES) | set(report.TRIP_ONLY_ANALYSES)
     for name in summary:
         assert os.path.isdir(os.path.join(out, name))
     assert summary["building_count"] == 1
+    for group in (report.EXTRACT_ANALYSES, report.TRIP_ANALYSES, report.TRIP_ONLY_ANALYSES):
+        for name, fn in group.items():
+            assert summary[name] == fn(spark, folder).count(), name
 
 
 def _plan(df):

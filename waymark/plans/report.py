@@ -32,6 +32,21 @@ EXTRACT_ANALYSES: dict[str, ExtractAnalysis] = {
     "tag_key_stats": osm.tag_key_stats,
     "element_counts": osm.element_counts,
     "junction_nodes": osm.junction_nodes,
+    "tag_value_counts": osm.tag_value_counts,
+    "repeated_tag_keys": osm.repeated_tag_keys,
+    "approx_distinct_tag_values": osm.approx_distinct_tag_values,
+    "elements_per_editor": osm.elements_per_editor,
+    "stale_elements": osm.stale_elements,
+    "relation_member_kinds": osm.relation_member_kinds,
+    "addressed_buildings": osm.addressed_buildings,
+    "rank_highways_by_nodes": osm.rank_highways_by_nodes,
+    "node_refs_per_highway_type": osm.node_refs_per_highway_type,
+    "approx_building_node_quantiles": osm.approx_building_node_quantiles,
+    "ways_with_gate_nodes": osm.ways_with_gate_nodes,
+    "hump_refs_per_way": osm.hump_refs_per_way,
+    "dangling_node_refs": osm.dangling_node_refs,
+    "highway_length_per_type": osm.highway_length_per_type,
+    "road_network_components": osm.road_network_components,
 }
 
 # Analyses that match trips to the extract
@@ -41,6 +56,18 @@ TRIP_ANALYSES: dict[str, ExtractAnalysis] = {
     "stations_in_extract": trips.stations_in_extract,
     "stations_on_streets": trips.stations_on_streets,
     "stations_not_in_extract": trips.stations_not_in_extract,
+    "matched_station_names": trips.matched_station_names,
+    "station_tag_matches_by_key": trips.station_tag_matches_by_key,
+    "normalized_station_matches": trips.normalized_station_matches,
+}
+
+# Analyses of the trips alone
+TRIP_ONLY_ANALYSES: dict[str, ExtractAnalysis] = {
+    "trips_per_station": trips.trips_per_station,
+    "trips_per_station_and_description": trips.trips_per_station_and_description,
+    "station_description_variants": trips.station_description_variants,
+    "station_flows": trips.station_flows,
+    "top_trip_routes": trips.top_trip_routes,
 }
 
 
@@ -50,12 +77,14 @@ def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_
     extract = Extract(read_nodes(spark, nodes), read_ways(spark, ways), read_relations(spark, relations))
     trip_rows = read_trips(spark, trip_files)
     done = []
-    for name, fn in {**EXTRACT_ANALYSES, **TRIP_ANALYSES}.items():
+    for name, fn in {**EXTRACT_ANALYSES, **TRIP_ANALYSES, **TRIP_ONLY_ANALYSES}.items():
         if only is not None and name not in only:
             continue
         path = os.path.join(out, name)
         if name in TRIP_ANALYSES:
             result = fn(spark, "", trips=trip_rows, extract=extract)
+        elif name in TRIP_ONLY_ANALYSES:
+            result = fn(spark, "", trips=trip_rows)
         else:
             result = fn(spark, "", extract=extract)
         result.write.mode("overwrite").parquet(path)
