@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,14 +73,20 @@ TRIP_ONLY_ANALYSES: dict[str, ExtractAnalysis] = {
 
 
 def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_files: str, out: str,
-               only: Sequence[str] | None = None) -> DataFrame:
-    """Write each analysis to ``out/<name>``; return (analysis, path, n_rows)."""
+               only: Sequence[str] | None = None, parallelism: int = 4) -> DataFrame:
+    """Write each analysis to ``out/<name>``; return (analysis, path, n_rows).
+
+    The analyses are independent, so up to ``parallelism`` of them are submitted at
+    once from separate threads; Spark schedules their jobs side by side, which keeps
+    executors busy while small analyses wait on job start-up.  Each output folder is
+    written by exactly one analysis."""
     extract = Extract(read_nodes(spark, nodes), read_ways(spark, ways), read_relations(spark, relations))
     trip_rows = read_trips(spark, trip_files)
-    done = []
-    for name, fn in {**EXTRACT_ANALYSES, **TRIP_ANALYSES, **TRIP_ONLY_ANALYSES}.items():
-        if only is not None and name not in only:
-            continue
+    analyses = {**EXTRACT_ANALYSES, **TRIP_ANALYSES, **TRIP_ONLY_ANALYSES}
+    chosen = [(name, fn) for name, fn in analyses.items() if only is None or name in only]
+
+    def run_one(item: tuple[str, ExtractAnalysis]) -> tuple[str, str, int]:
+        name, fn = item
         path = os.path.join(out, name)
         if name in TRIP_ANALYSES:
             result = fn(spark, "", trips=trip_rows, extract=extract)
@@ -88,7 +95,10 @@ def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_
         else:
             result = fn(spark, "", extract=extract)
         result.write.mode("overwrite").parquet(path)
-        done.append((name, path, spark.read.parquet(path).count()))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        done = list(pool.map(run_one, chosen))
     return spark.createDataFrame(done, "analysis string, path string, n_rows bigint").orderBy("analysis")
 
 
