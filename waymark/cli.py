@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--trips", required=True)
     rep.add_argument("--out", required=True)
     rep.add_argument("--only", nargs="*")
+    rep.add_argument("--parallelism", type=int, default=4, help="analyses submitted at once")
 
     ing = sub.add_parser("ingest", help="parse raw OSM XML files")
     ing.add_argument("--input", required=True, help="file or folder of .osm text files")
@@ -33,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "report":
         from waymark.plans.report import run_report
 
-        run_report(spark, args.nodes, args.ways, args.relations, args.trips, args.out, args.only).show(100, False)
+        run_report(spark, args.nodes, args.ways, args.relations, args.trips, args.out, args.only,
+                   args.parallelism).show(100, False)
     elif args.command == "ingest":
         from waymark.plans.ingest import read_accepted, read_rejected, write_ingest
         from waymark.sources.osm_text import read_osm_text
