@@ -45,6 +45,7 @@ CASES = [
     ("write_key_value_report", osm.write_key_value_report, osm_sql.WRITE_KEY_VALUE_REPORT_SQL, False),
     ("relation_member_kinds", osm.relation_member_kinds, osm_sql.RELATION_MEMBER_KINDS_SQL, False),
     ("stale_elements", osm.stale_elements, osm_sql.STALE_ELEMENTS_SQL, False),
+    ("edits_per_year", osm.edits_per_year, osm_sql.EDITS_PER_YEAR_SQL, False),
     ("highway_length_per_type", osm.highway_length_per_type, osm_sql.HIGHWAY_LENGTH_PER_TYPE_SQL, False),
 ]
 

@@ -274,6 +274,21 @@ def stale_elements(spark: SparkSession, folder: str, before: str = "2015-01-01",
         F.count(F.lit(1)).cast("bigint").alias("n_elements"), F.max("ts").alias("newest_edit"))
 
 
+
+def edits_per_year(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
+    """Per kind and year (in the session time zone) of each current element's newest
+    version: the number of current elements; elements without a time form a null
+    year.  Shows how fresh the extract is.  One merge per kind, then a small
+    map-side combined count."""
+    ex = _ex(spark, folder, extract)
+    parts = []
+    for kind in C.KINDS:
+        id_col = S.KIND_ID[kind]
+        cur = C.current_versions(ex.table(kind).select(id_col, "version", "ts"), id_col, ["ts"])
+        parts.append(cur.select(F.lit(kind).alias("element_type"), F.year("ts").alias("year")))
+    allk = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return allk.groupBy("element_type", "year").agg(F.count(F.lit(1)).cast("bigint").alias("n_elements"))
+
 # ---------------------------------------------------------------- ways and nodes
 
 def build_way_nodes(spark: SparkSession, folder: str, extract: Extract | None = None,

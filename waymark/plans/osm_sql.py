@@ -276,3 +276,10 @@ cnt AS (SELECT htype, count(*) AS n FROM highway_ways GROUP BY htype)
 SELECT c.htype AS highway_type, c.n::BIGINT AS n_ways, round(coalesce(l.km, 0), 3) AS length_km
 FROM cnt c LEFT JOIN lens l ON c.htype IS NOT DISTINCT FROM l.htype
 """)
+
+EDITS_PER_YEAR_SQL = _with("""
+SELECT element_type, year(ts)::INTEGER AS year, count(*)::BIGINT AS n_elements
+FROM (SELECT 'node' AS element_type, ts FROM cur_nodes UNION ALL SELECT 'way', ts FROM cur_ways
+      UNION ALL SELECT 'relation', ts FROM cur_relations) e
+GROUP BY element_type, year(ts)
+""")

@@ -38,6 +38,7 @@ EXTRACT_ANALYSES: dict[str, ExtractAnalysis] = {
     "approx_distinct_tag_values": osm.approx_distinct_tag_values,
     "elements_per_editor": osm.elements_per_editor,
     "stale_elements": osm.stale_elements,
+    "edits_per_year": osm.edits_per_year,
     "relation_member_kinds": osm.relation_member_kinds,
     "addressed_buildings": osm.addressed_buildings,
     "rank_highways_by_nodes": osm.rank_highways_by_nodes,
