@@ -88,6 +88,29 @@ def test_approx_quantiles_within_rank_error(spark, data):
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_route_duration_quantiles_within_rank_error(spark, data):
+    con = duck_for(sf_dir(data))
+    exact = {}
+    for s, e, d in con.execute(
+            "SELECT start_station_name, end_station_name, duration FROM bike_trips").fetchall():
+        exact.setdefault((s, e), []).append(d)
+    got = {(r.start_place, r.end_place): r for r in trips.route_durations(spark, sf_dir(data)).collect()}
+    assert set(got) == set(exact)
+    for route, durations in exact.items():
+        r = got[route]
+        assert r.n_trips == len(durations)
+        values = sorted(d for d in durations if d is not None)
+        n = len(values)
+        if n == 0:
+            assert r.p50_duration is None and r.p90_duration is None
+            continue
+        for value, q in ((r.p50_duration, 0.5), (r.p90_duration, 0.9)):
+            lo = sum(v < value for v in values)
+            hi = sum(v <= value for v in values)
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n, route
+
+
 def test_quantiles_and_average_empty(spark):
     empty = spark.createDataFrame([], S.WAYS)
     from waymark.sources.tables import Extract

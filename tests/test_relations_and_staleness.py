@@ -1,4 +1,5 @@
-"""Member tallies per relation type, stale elements and per-key station matches on
+"""Member tallies per relation type, stale elements, per-key station matches and route
+durations on
 small hand-built extracts with odd rows, on both the broadcast and shuffled paths."""
 
 from __future__ import annotations
@@ -66,3 +67,13 @@ def test_value_matches_by_key(spark):
     names = spark.createDataFrame([("Torget",), ("Torget",), (None,), ("x",), ("Elsewhere",)], "name string")
     got = {tuple(r) for r in value_matches_by_key(ex, names).collect()}
     assert got == {("Torget", "name", 2), ("Torget", "addr:street", 1), ("x", "name", 1)}
+
+
+def test_route_durations_odd_rows(spark):
+    from waymark.operators.trips import route_durations
+
+    rows = [("a", "b", 10), ("a", "b", 30), ("a", "b", 20), ("a", "b", None),
+            ("a", None, None), (None, "b", 5), (None, "b", 5)]
+    df = spark.createDataFrame(rows, "start_station_name string, end_station_name string, duration bigint")
+    got = {(r.start_place, r.end_place): tuple(r)[2:] for r in route_durations(df).collect()}
+    assert got == {("a", "b"): (4, 20, 30), ("a", None): (1, None, None), (None, "b"): (2, 5, 5)}

@@ -41,6 +41,20 @@ def route_counts(trips: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_trips"))
 
 
+def route_durations(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """start_place, end_place, n_trips, p50_duration, p90_duration per (start name, end
+    name) pair.  The quantiles are ``percentile_approx`` estimates (rank error about
+    1/accuracy of the pair's trips): its sketch merges map-side, so a route taken by a
+    third of all trips never gathers its durations in one task, as an exact
+    percentile would.  Null durations are ignored."""
+    q = F.percentile_approx("duration", [0.5, 0.9], accuracy)
+    return (trips.groupBy(F.col("start_station_name").alias("start_place"),
+                          F.col("end_station_name").alias("end_place"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("n_trips"), q.alias("_q"))
+            .select("start_place", "end_place", "n_trips",
+                     F.col("_q")[0].alias("p50_duration"), F.col("_q")[1].alias("p90_duration")))
+
+
 def distinct_start_stations(trips: DataFrame) -> DataFrame:
     """Distinct (place, description) pairs; nulls are values of their own."""
     return trips.select(F.col("start_station_name").alias("place"),

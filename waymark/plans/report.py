@@ -70,6 +70,7 @@ TRIP_ONLY_ANALYSES: dict[str, ExtractAnalysis] = {
     "station_description_variants": trips.station_description_variants,
     "station_flows": trips.station_flows,
     "top_trip_routes": trips.top_trip_routes,
+    "route_durations": trips.route_durations,
 }
 
 

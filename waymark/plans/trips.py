@@ -122,6 +122,13 @@ def top_trip_routes(spark: SparkSession, folder: str, n: int = 10, trips: DataFr
     return top_k(TR.route_counts(_trips(spark, folder, trips)), "n_trips", n, ["start_place", "end_place"])
 
 
+def route_durations(spark: SparkSession, folder: str, trips: DataFrame | None = None,
+                    accuracy: int = 10_000) -> DataFrame:
+    """Trips and estimated median and 90th-percentile duration per (start name, end
+    name) pair: start_place, end_place, n_trips, p50_duration, p90_duration."""
+    return TR.route_durations(_trips(spark, folder, trips), accuracy)
+
+
 def distinct_start_stations(spark: SparkSession, folder: str, trips: DataFrame | None = None) -> DataFrame:
     """Distinct (place, description) pairs of all trips, nulls as values."""
     return TR.distinct_start_stations(_trips(spark, folder, trips))
