@@ -1,6 +1,6 @@
 """Member tallies per relation type, stale elements, per-key station matches and route
-durations on
-small hand-built extracts with odd rows, on both the broadcast and shuffled paths."""
+durations on small hand-built tables with odd rows, on both the broadcast and shuffled
+paths."""
 
 from __future__ import annotations
 
