@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.units import PartEncoder
+from waymark.llm.units import Numbers, PartEncoder, Rows
 
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,10 +52,10 @@ class Merges:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], NONE).astype(np.int32)
 
-    def __call__(self, words: list[bytes]) -> list[np.ndarray]:
-        """The ids of each word."""
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one word after the other, and the number of ids of each."""
         if not words:
-            return []
+            return np.empty(0, np.int32), np.empty(0, np.int64)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(sizes + 1)  # a gap follows each word
         gap = self.base - 1
@@ -101,22 +101,20 @@ class Merges:
             due[touched] = self.rank_of(ids[touched], ids[after[touched]])
             add(touched)
 
-        counts = np.append(0, np.cumsum(alive))[ends]
-        found = np.split(ids[alive], counts[:-1])
-        # a word that is a token itself needs no merges, even if none would lead to it
-        return [np.array([self.ranks[w]], np.int32) if len(x) > 1 and w in self.ranks else x
-                for w, x in zip(words, found, strict=True)]
+        found = np.diff(np.append(0, np.cumsum(alive))[ends], prepend=0)
+        return ids[alive], found
 
 
 def part_encoder(ranks: dict[bytes, int], pattern: str) -> PartEncoder:
     merges, split = Merges(ranks), regex.compile(pattern).findall
 
-    def encode(new: list[str]) -> list[np.ndarray]:
+    def encode(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         cut = [split(part) for part in new]
-        distinct = list({word: None for words in cut for word in words})
-        ids = dict(zip(distinct, merges([w.encode() for w in distinct]), strict=True))
-        return [ids[words[0]] if len(words) == 1 else np.concatenate([np.empty(0, np.int32), *(ids[w] for w in words)])
-                for words in cut]
+        numbers, rows = Numbers(), Rows()
+        coded = numbers.of([word for words in cut for word in words])
+        rows.add(*merges([word.encode() for word in numbers.new]))
+        ends = np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))
+        return rows.take(coded), np.diff(np.append(0, np.cumsum(rows.sizes[coded]))[ends], prepend=0)
 
     return PartEncoder(encode)
 

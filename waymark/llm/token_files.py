@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ BLOCK_IDS = 1 << 20
 BLOCKS = ("part int, start bigint, doc_ids array<bigint>, n_ids array<int>, checkpoints array<int>, bits binary")
 
 
+@lru_cache(maxsize=1)  # a worker process keeps it for its next task
 def library_encoder(tokenizer_json: str) -> PartEncoder:
     """Encodes with the tokenizers library and a byte-level tokenizer.
 
@@ -43,24 +46,26 @@ def library_encoder(tokenizer_json: str) -> PartEncoder:
     for token, i in tokenizer.get_vocab().items():
         width[i] = len(token)  # one character stands for one byte
 
-    def run(texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(new: list[str]) -> list[np.ndarray]:
-        joins = [i for i, p in enumerate(new) if p[:1] == " " and not p[1:2].isspace() and not p[-1].isspace()]
-        found: dict[int, np.ndarray] = {}
-        for k in range(0, len(joins), JOINED * 100):
-            some = joins[k:k + JOINED * 100]
-            ids = np.concatenate(run(["".join(new[i] for i in some[j:j + JOINED]) for j in range(0, len(some), JOINED)]))
-            ends, need = np.cumsum(width[ids]), np.cumsum([len(new[i].encode()) for i in some])
-            cuts = np.minimum(np.searchsorted(ends, need), len(ends) - 1)
-            if np.array_equal(ends[cuts], need):
-                found |= zip(some, np.split(ids, cuts[:-1] + 1), strict=True)
-        alone = [i for i in range(len(new)) if i not in found]
-        found |= zip(alone, run([new[i] for i in alone]), strict=True)
-        return [found[i] for i in range(len(new))]
-
-    return PartEncoder(encode, max_parts=900_000)
+    def run(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [np.empty(0, np.int32)], []
+        for k in range(0, len(new), JOINED * 100):
+            some = new[k:k + JOINED * 100]
+            # a part that does not start with its own space, or ends in one, ends the text before it
+            cuts = [0, *(i for i in range(1, len(some)) if some[i][:1] != " " or some[i][1:2].isspace() or some[i - 1][-1:].isspace()
+                         or i % JOINED == 0), len(some)]
+            own = np.array([x for text in run(["".join(some[a:b]) for a, b in pairwise(cuts)]) for x in text], np.int32)
+            ends, need = np.cumsum(width[own]), np.cumsum([len(p.encode()) for p in some])
+            upto = np.searchsorted(ends, need, side="right")
+            if not np.array_equal(np.append(0, ends)[upto], need):
+                raise ValueError("a byte-level tokenizer without text normalisation is needed")
+            ids.append(own)
+            sizes.append(np.diff(upto, prepend=0))
+        return np.concatenate(ids), np.concatenate(sizes)
+
+    return PartEncoder(encode, max_parts=700_000)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:

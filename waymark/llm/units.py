@@ -23,48 +23,57 @@ def parts(text: str) -> list[str]:
     return CUT.split(text) if UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
-class _Numbers(dict):
+class Numbers(dict):
     """Gives each new key the next number and remembers the new keys in order."""
 
     def __init__(self) -> None:
-        self.new: list[str] = []
+        self.new: list = []
 
-    def __missing__(self, key: str) -> int:
+    def __missing__(self, key) -> int:
         self.new.append(key)
-        self[key] = number = len(self)
+        number = len(self)
+        self[key] = number
         return number
 
+    def of(self, keys: list) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int32, len(keys))
+
+
+class Rows:
+    """Many short arrays of ids in one, addressed by number."""
+
+    def __init__(self) -> None:
+        self.ids, self.starts, self.sizes = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def add(self, ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Append rows of the given sizes that stand one after the other in ``ids``."""
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes, self.ids = np.append(self.sizes, sizes), np.append(self.ids, ids)
+
+    def take(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of the numbered rows, one row after the other."""
+        sizes = self.sizes[numbers]
+        ends = np.cumsum(sizes)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[numbers] - ends + sizes, sizes)]
+
 
 class PartEncoder:
-    """Encodes texts with ``encode``, which turns distinct parts into arrays of ids.
+    """Encodes texts with ``encode``, which turns distinct parts into all their ids, one part
+    after the other, and the number of ids of each.
 
     It remembers up to about ``max_parts`` parts between calls and then starts afresh, which
     bounds a worker's memory and changes no result."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], max_parts: int = 600_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_parts: int = 600_000) -> None:
         self.encode, self.max_parts = encode, max_parts
-        self.forget()
-
-    def forget(self) -> None:
-        self.numbers = _Numbers()
-        self.ids, self.ends = np.empty(0, np.int32), np.zeros(1, np.int64)
+        self.numbers, self.rows = Numbers(), Rows()
 
     def __call__(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.numbers) > self.max_parts:
-            self.forget()
-        number = self.numbers.__getitem__
-        # numbers start at 0: __missing__ takes the length before the key is in
-        coded = [np.fromiter(map(number, cut := parts(text)), np.int32, len(cut)) for text in texts]
+            self.numbers, self.rows = Numbers(), Rows()
+        coded = [self.numbers.of(parts(text)) for text in texts]
         if self.numbers.new:
-            fresh = self.encode(self.numbers.new)
+            self.rows.add(*self.encode(self.numbers.new))
             self.numbers.new = []
-            self.ids = np.concatenate([self.ids, *fresh])
-            self.ends = np.append(self.ends, self.ends[-1] + np.cumsum([len(x) for x in fresh]))
-        return [self.gather(c) for c in coded]
-
-    def gather(self, coded: np.ndarray) -> np.ndarray:
-        starts = self.ends[coded]
-        sizes = self.ends[coded + 1] - starts
-        ends = np.cumsum(sizes)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)]
+        return [self.rows.take(c) for c in coded]
