@@ -16,8 +16,9 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014):
 Both steps keep the components and only ever point an edge at a smaller way, and
 together they need O(log^2 n) rounds rather than one round per hop of the longest
 path.  Each step is one aggregation (map-side combined, so a junction shared by a
-third of all ways costs one row per task) and one join against that aggregate,
-which adaptive execution splits when a key is hot.  The rounds end when the edges
+third of all ways costs one row per task) and one join against that aggregate.  The
+aggregate is written first: a small one is broadcast, and beside a large one, which then is
+a plain scan, adaptive execution splits a hot key.  The rounds end when the edges
 form stars: every way points to exactly one way, and no way pointed at points on.
 Each round is saved to the checkpoint folder, so the lineage stays one round long
 and a lost executor recomputes at most one round.
@@ -28,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.operators.joins import join_checked
 from waymark.operators.ways import way_nodes
 from waymark.session import ensure_checkpoint_dir
 
@@ -36,7 +38,7 @@ def star_edges(ways: DataFrame) -> DataFrame:
     """Edges (src, dst) linking each way to the smallest way of each of its nodes."""
     links = way_nodes(ways).where(F.col("node_id").isNotNull()).select("way_id", "node_id").distinct()
     roots = links.groupBy("node_id").agg(F.min("way_id").alias("root"))
-    return (links.join(roots, "node_id").where(F.col("way_id") != F.col("root"))
+    return (join_checked(links, roots, "node_id").where(F.col("way_id") != F.col("root"))
             .select(F.col("way_id").alias("src"), F.col("root").alias("dst")).distinct())
 
 
@@ -45,7 +47,7 @@ def large_star(edges: DataFrame) -> DataFrame:
     sym = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
         edges.select(F.col("dst").alias("u"), F.col("src").alias("v")))
     low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (sym.where(F.col("v") > F.col("u")).join(low, "u")
+    return (join_checked(sym.where(F.col("v") > F.col("u")), low, "u")
             .select(F.col("v").alias("src"), F.col("m").alias("dst")).distinct())
 
 
@@ -53,7 +55,7 @@ def small_star(edges: DataFrame) -> DataFrame:
     """Link every way u and its smaller neighbours to the smallest of them."""
     down = edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
     low = down.groupBy("u").agg(F.min("v").alias("m"))
-    joined = down.join(low, "u")
+    joined = join_checked(down, low, "u")
     return (joined.select(F.col("v").alias("src"), F.col("m").alias("dst"))
             .unionByName(joined.select(F.col("u").alias("src"), F.col("m").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct())
@@ -69,17 +71,19 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return chained == 0
 
 
-def way_components(ways: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """way_id, component_id (smallest way_id of the component) for every way in ``ways``."""
-    spark = ways.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = star_edges(ways).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if _is_star_forest(edges):
-            break
+def connect(edges: DataFrame) -> DataFrame:
+    """Turn edges (src, dst) into stars: each src once, with the smallest member of its component
+    as dst.  The smallest member itself has no row."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint(eager=True)
+    while not _is_star_forest(edges):
         edges = small_star(large_star(edges)).checkpoint(eager=True)
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return edges
+
+
+def way_components(ways: DataFrame) -> DataFrame:
+    """way_id, component_id (smallest way_id of the component) for every way in ``ways``."""
+    edges = connect(star_edges(ways))
     ids = ways.select("way_id").distinct()
     return (ids.join(edges, ids["way_id"] == edges["src"], "left")
             .select("way_id", F.coalesce("dst", "way_id").alias("component_id")))

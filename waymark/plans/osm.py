@@ -515,14 +515,13 @@ def highway_length_per_type(spark: SparkSession, folder: str, extract: Extract |
                          F.round(F.coalesce("_km", F.lit(0.0)), 3).alias("length_km"))
 
 
-def road_network_components(spark: SparkSession, folder: str, extract: Extract | None = None,
-                            max_rounds: int = 10_000) -> DataFrame:
+def road_network_components(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
     """Connected parts of the road network: way_id, component_id (smallest way_id)."""
     from waymark.operators.graph import way_components
 
     ex = _ex(spark, folder, extract)
     ways = _highway_ways(ex, ["node_refs"]).select("way_id", "node_refs")
-    return way_components(ways, max_rounds=max_rounds)
+    return way_components(ways)
 
 
 def write_key_value_report(spark: SparkSession, folder: str, extract: Extract | None = None,
