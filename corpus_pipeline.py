@@ -1,24 +1,58 @@
 """From raw documents to token ids: the stages of the training-data pipeline, in order.
 
 Each stage takes (spark, docs, folder) and returns a DataFrame, which is written as Parquet
-and read again as the next stage's ``docs``.
+and read again as the next stage's ``docs``.  Filters learn from the tables in ``folder`` and
+judge ``docs``.  Rows that share a doc_id are judged alike.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from waymark.llm import jobs
+from waymark.llm import jobs, mixing, ngram_join
 from waymark.llm.words import read_documents
+from waymark.operators.joins import join_checked
 from waymark.session import work_path
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``docs`` without the rejected doc_ids."""
+    return join_checked(docs, rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Remove documents that the factorization machine calls toxic."""
+    return without(docs, jobs.scored_toxicity(spark, docs, folder).where("predicted = 1"))
+
+
+def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Remove documents that the quality model rejects."""
+    return without(docs, jobs.scored_quality(spark, docs, folder).where("predicted = 0"))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near-duplicates."""
+    groups = ngram_join.near_duplicates(docs)
+    return without(docs, groups.where(F.col("component_id") != F.col("doc_id")))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Repeat or leave out documents so that each source comes near its share of the words."""
+    drawn = mixing.mix(docs).where("copies > 0")
+    return drawn.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Byte-level BPE ids of every document, as digests with a checked way back."""
     return jobs.encoded(docs)
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
+    ("quality classifier", drop_poor),
+    ("n-gram Jaccard join", drop_near_copies),
+    ("mixing sources", mix_sources),
     ("byte-level BPE", encode),
 ]
 
