@@ -160,13 +160,18 @@ def _blocks(signed: DataFrame, classes: DataFrame, part: int, whole: int) -> Dat
     path = work_path(spark, "matches")
     matched.write.parquet(path)
     matched = spark.read.parquet(path)
-    # the partner may be smaller, and then adds less to its signature
-    enough = F.col("shared") >= 1 + F.floor(F.col("n") * part / (whole * MORE))
-    able = matched.groupBy("set_id").agg(F.sum("shared").alias("shared")).join(classes, "set_id").where(enough)
-    block = Window.partitionBy("block")
-    found = (matched.select("set_id", "block").join(able.select("set_id", "first", "n"), "set_id")
-             .withColumns({"sets": F.count(F.lit(1)).over(block), "pieces": F.ceil(F.sum("n").over(block) / BLOCK_SHINGLES).cast("int")})
-             .where("sets > 1"))
+    # partners share more than this; the smaller one adds less to its signature
+    spare = F.floor(F.col("n") * part / (whole * MORE))
+    own, block = Window.partitionBy("set_id"), Window.partitionBy("block")
+    able = (matched.groupBy("set_id").agg(F.sum("shared").alias("all")).join(classes, "set_id").where(F.col("all") > spare))
+    found = matched.join(able.select("set_id", "first", "n"), "set_id")
+    found = found.withColumn("sets", F.count(F.lit(1)).over(block)).where("sets > 1")
+    found = found.withColumn("all", F.sum("shared").over(own)).where(F.col("all") > spare)
+    # each of two partners may leave out blocks with up to half of that: one that both keep is left
+    light = F.sum("shared").over(own.orderBy("shared", "block"))
+    found = found.withColumn("light", light).where(F.col("light") > F.floor(spare / 2))
+    found = found.withColumns({"sets": F.count(F.lit(1)).over(block), "pieces": F.ceil(F.sum("n").over(block) / BLOCK_SHINGLES).cast("int")})
+    found = found.where("sets > 1")
     piece = F.pmod("set_id", "pieces").cast("int")
     met = found.withColumn("own", piece).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     path = work_path(spark, "blocks")
