@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waymark.llm.units import Numbers, PartEncoder, Rows
+from waymark.llm.units import Numbers, PartEncoder, Rows, portions
 
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,7 +63,7 @@ class Merges:
         inside = np.ones(ends[-1] + 1, bool)
         inside[ends - 1] = inside[-1] = False
         ids[inside] = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
-        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        after, before = (np.arange(k, len(ids) + k, dtype=np.int32) for k in (1, -1))
         after[-1] = len(ids) - 1
         alive = inside
         due = np.full(len(ids), NONE, np.int32)  # the merge that the token here and the next one wait for
@@ -125,7 +125,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = part_encoder(shared.value, pattern)
-        for batch in batches:
+        for batch in (portion for batch in batches for portion in portions(batch)):
             ids = encode(t.as_py() or "" for t in batch.column(1))
             offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
             yield pa.RecordBatch.from_arrays(

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from waymark.llm.units import portions
+
 LETTER = re.compile(r"[^\W\d_]")
 PAD, GAP, OTHER, FIRST = 0, 1, 2, 3  # codes; letters of the alphabet follow
 SEGMENT = 256
@@ -129,8 +131,7 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = Parser(shared.value)
         for whole in batches:
-            for at in range(0, whole.num_rows, 2000):
-                batch = whole.slice(at, 2000)
+            for batch in portions(whole):
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 known = np.array([bool(parser.tables and LETTER.search(t)) for t in texts], bool)
                 names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))

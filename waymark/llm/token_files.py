@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waymark.llm.huffman import STEP, Code, code_lengths
-from waymark.llm.units import PartEncoder
+from waymark.llm.units import PartEncoder, portions
 from waymark.session import work_path
 
 JOINED = 400  # parts that are encoded as one text
@@ -65,7 +65,7 @@ def library_encoder(tokenizer_json: str) -> PartEncoder:
             sizes.append(np.diff(upto, prepend=0))
         return np.concatenate(ids), np.concatenate(sizes)
 
-    return PartEncoder(encode, max_parts=700_000)
+    return PartEncoder(encode, max_parts=600_000)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
@@ -76,7 +76,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = library_encoder(shared.value)
-        for batch in batches:
+        for batch in (portion for batch in batches for portion in portions(batch)):
             ids = [np.append(x, np.int32(end_id)) for x in encode(t.as_py() or "" for t in batch.column(1))]
             offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
             values = np.concatenate([np.empty(0, np.int32), *ids])

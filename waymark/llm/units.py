@@ -9,15 +9,29 @@ Distinct parts are far fewer than parts, so a task encodes each once and copies
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Two blanks in a row, or the character that `parts` uses itself.
 UNEVEN = re.compile(r"\s\s|\0")
 CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
+def portions(batch: pa.RecordBatch, most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """Cut a batch of (doc_id, text) where its texts exceed ``most_bytes``, so that a worker's memory
+    depends on the longest text and not on the batch.  A longer text is a portion of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(ends):
+        done = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def parts(text: str) -> list[str]:
     """Cut ``text`` before every single space that stands between visible characters."""
     return CUT.split(text) if UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
@@ -64,7 +78,7 @@ class PartEncoder:
     It remembers up to about ``max_parts`` parts between calls and then starts afresh, which
     bounds a worker's memory and changes no result."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_parts: int = 600_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_parts: int = 350_000) -> None:
         self.encode, self.max_parts = encode, max_parts
         self.numbers, self.rows = Numbers(), Rows()
 
