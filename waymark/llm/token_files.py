@@ -69,7 +69,8 @@ def library_encoder(tokenizer_json: str) -> PartEncoder:
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """doc_id and ``ids`` of every whole text, closed by ``end_id``; null text is empty.
+    """doc_id and ``ids`` (unsigned 32-bit little-endian) of every whole text, closed by ``end_id``;
+    null text is empty.
 
     ``tokenizer_json`` is the content of a byte-level tokenizer's file."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary: a fixed size
@@ -77,13 +78,22 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = library_encoder(shared.value)
         for batch in (portion for batch in batches for portion in portions(batch)):
-            ids = [np.append(x, np.int32(end_id)) for x in encode(t.as_py() or "" for t in batch.column(1))]
-            offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
-            values = np.concatenate([np.empty(0, np.int32), *ids])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, values)],
-                                             names=["doc_id", "ids"])
+            ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encode(t.as_py() or "" for t in batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
+
+
+def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, count) of a task's documents."""
+    total = np.zeros(0, np.int64)
+    for batch in batches:
+        for ids in batch.column(0):
+            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "count"])
 
 
 def write_token_files(tokens: DataFrame, path: str) -> None:
@@ -94,7 +104,8 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     tokens = spark.read.parquet(saved)
 
     # one row per id of the vocabulary
-    counts = tokens.select(F.explode("ids").alias("id")).groupBy("id").count().toPandas().sort_values("id")
+    counts = (tokens.select("ids").mapInArrow(count_ids, "id bigint, count bigint")
+              .groupBy("id").agg(F.sum("count").alias("count")).toPandas().sort_values("id"))
     symbols = counts["id"].to_numpy(np.int64)
     lengths = code_lengths(counts["count"].to_numpy(np.int64), max(16, len(symbols).bit_length()))
     (spark.createDataFrame(list(zip(symbols.tolist(), lengths.tolist(), strict=True)), "id int, length int")
@@ -108,11 +119,12 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
     def code_docs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Code(*code.value)
         for batch in batches:
-            coded = [coder.encode(x.values.to_numpy()) for x in batch.column(1)]
+            ids = [np.frombuffer(x.as_buffer(), "<u4") for x in batch.column(1)]
+            coded = [coder.encode(x) for x in ids]
             keys = batch.column(0).to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([0 if k is None else int(np.searchsorted(bounds, k)) for k in keys], pa.int32()), batch.column(0),
-                 pa.array([len(x.values) for x in batch.column(1)], pa.int32()),
+                 pa.array([len(x) for x in ids], pa.int32()),
                  pa.array([c for _, c in coded], pa.list_(pa.int32())), pa.array([b for b, _ in coded], pa.binary())],
                 names=["part", "doc_id", "n", "checkpoints", "bits"])
 

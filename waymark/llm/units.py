@@ -15,9 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Two blanks in a row, or the character that `parts` uses itself.
-UNEVEN = re.compile(r"\s\s|\0")
-CUT = re.compile(r"(?<=\S)(?= \S)")
+CUT = re.compile(r"(?<=\S)(?= \S)")  # a single space between visible characters
 
 
 def portions(batch: pa.RecordBatch, most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
@@ -33,8 +31,13 @@ def portions(batch: pa.RecordBatch, most_bytes: int = 8_000_000) -> Iterator[pa.
 
 
 def parts(text: str) -> list[str]:
-    """Cut ``text`` before every single space that stands between visible characters."""
-    return CUT.split(text) if UNEVEN.search(text) else text.replace(" ", "\0 ").split("\0")
+    """Cut ``text`` before every space; quick, but only right where spaces stand alone."""
+    return CUT.split(text) if "\0" in text else text.replace(" ", "\0 ").split("\0")
+
+
+def is_loose(part: str) -> bool:
+    """Whether blanks at an end of the part may belong with those of its neighbour."""
+    return part[-1:].isspace() or part[1:2].isspace()
 
 
 class Numbers(dict):
@@ -80,14 +83,26 @@ class PartEncoder:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_parts: int = 350_000) -> None:
         self.encode, self.max_parts = encode, max_parts
-        self.numbers, self.rows = Numbers(), Rows()
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.rows, self.loose = Numbers(), Rows(), np.empty(0, bool)
 
     def __call__(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text."""
         if len(self.numbers) > self.max_parts:
-            self.numbers, self.rows = Numbers(), Rows()
+            self.forget()
+        texts = list(texts)
         coded = [self.numbers.of(parts(text)) for text in texts]
+        self.encode_new()
+        uneven = [i for i, c in enumerate(coded) if self.loose[c].any()]
+        for i in uneven:
+            coded[i] = self.numbers.of(CUT.split(texts[i]))
+        self.encode_new()
+        return [self.rows.take(c) for c in coded]
+
+    def encode_new(self) -> None:
         if self.numbers.new:
             self.rows.add(*self.encode(self.numbers.new))
+            self.loose = np.append(self.loose, np.fromiter(map(is_loose, self.numbers.new), bool, len(self.numbers.new)))
             self.numbers.new = []
-        return [self.rows.take(c) for c in coded]
