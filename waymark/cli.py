@@ -13,7 +13,7 @@ from waymark.session import build_session
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="waymark")
-    parser.add_argument("--master", default=None, help="Spark master; default: the session's own")
+    parser.add_argument("--master", default=None, help="Spark master; default: the one given to spark-submit")
     sub = parser.add_subparsers(dest="command", required=True)
 
     rep = sub.add_parser("report", help="run all analyses")
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     ing.add_argument("--out", required=True)
 
     args = parser.parse_args(argv)
-    spark = build_session(master=args.master) if args.master else build_session()
+    spark = build_session(master=args.master)
     if args.command == "report":
         from waymark.plans.report import run_report
 

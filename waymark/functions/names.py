@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 # Pure-ASCII text, and the ASCII characters Python's str.strip() removes
 # (space, tab, line feed, vertical tab, form feed, carriage return, and the four
 # separators 0x1C-0x1F).
-ASCII_ONLY = "^[\\x00-\\x7F]*$"
+ASCII_ONLY = r"\A[\x00-\x7F]*\z"
 ASCII_SPACE = "[ \\t\\n\\x0B\\f\\r\\x1C-\\x1F]"
 
 

@@ -18,7 +18,7 @@ def space_split(col: str | Column) -> Column:
     kept, trailing ones dropped: a line of spaces gives no token, an empty line one
     empty token."""
     line = _c(col)
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.regexp_replace(line, r" +\z", "")
     return F.when((line != F.lit("")) & (stripped == F.lit("")), F.array().cast("array<string>")).otherwise(
         F.split(stripped, " ", -1))
 

@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waymark.operators.joins import bounded
+
 from waymark.functions.tags import has_key
 from waymark.operators.current import KINDS, current_tagged
 from waymark.sources.tables import Extract
 
+EXACT_BELOW = 150  # sketches of up to 100 values stay well below
+
 
 def explode_tags(elements: DataFrame) -> DataFrame:
     """One row per tag entry of ``(element_type, id, tags)`` rows: element_type, id,
@@ -62,7 +66,14 @@ def repeated_keys(tags: DataFrame) -> DataFrame:
 
 
 def approx_distinct_values(tags: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per key (HyperLogLog++ sketches, merged
-    map-side, so no per-key value set is ever shuffled)."""
-    return (tags.groupBy("k")
-            .agg(F.approx_count_distinct("v", rsd).cast("double").alias("n_values_est")))
+    """Estimated distinct non-null values per key.
+
+    HyperLogLog++ sketches are merged map-side, so the value set of a key with many values is
+    never shuffled.  Keys that a sketch puts below EXACT_BELOW are counted exactly, which
+    needs at most about that many rows for each."""
+    sketched = tags.groupBy("k").agg(F.approx_count_distinct("v", rsd).cast("double").alias("estimate"))
+    sketched, is_small = bounded(sketched)
+    few = sketched.where(F.col("estimate") < EXACT_BELOW).select("k")
+    counted = (tags.where(F.col("v").isNotNull()).join(F.broadcast(few) if is_small else few, "k", "left_semi")
+               .select("k", "v").distinct().groupBy("k").agg(F.count(F.lit(1)).cast("double").alias("exact")))
+    return sketched.join(counted, "k", "left").select("k", F.coalesce("exact", "estimate").alias("n_values_est"))

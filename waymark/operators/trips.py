@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waymark import schema as S
 from waymark.operators.joins import join_checked
@@ -99,6 +100,7 @@ def write_checked(trips: DataFrame, path: str) -> None:
     flagged = trips.select(*S.TRIP_COLUMNS, F.coalesce(is_invalid(), F.lit(False)).alias("_bad"))
     (flagged.withColumn("part", F.when(F.col("_bad"), F.lit("quarantine")).otherwise(F.lit("trips")))
      .drop("_bad").write.mode("overwrite").partitionBy("part").parquet(path + "/_split"))
-    split = trips.sparkSession.read.parquet(path + "/_split")
+    # with a schema, as an empty table leaves no file to take one from
+    split = trips.sparkSession.read.schema(T.StructType([*S.TRIPS.fields, T.StructField("part", T.StringType())])).parquet(path + "/_split")
     split.where(F.col("part") == "trips").drop("part").write.mode("overwrite").parquet(path + "/trips")
     split.where(F.col("part") == "quarantine").drop("part").write.mode("overwrite").parquet(path + "/quarantine")

@@ -1,11 +1,12 @@
 """Assemble OSM XML text lines into elements and parse them.
 
 Input: ``(file_name, line_no, line)``, one row per line of each file, in any storage
-order.  An element is its opening line (``<node``, ``<way`` or ``<relation``) and
-every following line up to the next opening line, minus document-level lines
-(declaration, ``<osm>``, ``</osm>``, ``<bounds>``, comments).  Each element's text is
-parsed on its own with ``from_xml``, so a malformed element is rejected alone and
-never swallows its neighbours.
+order.  Lines are first cut before every tag that opens an element (``<node``, ``<way`` or
+``<relation``) or belongs to the document (declaration, ``<osm>``, ``</osm>``, ``<bounds>``,
+comments), wherever it stands.  An element is its opening piece and every following piece up
+to the next opening one, minus those of the document.  Each element's text is parsed on its
+own with ``from_xml``, so a malformed element is rejected alone and never swallows its
+neighbours.  Comments are expected to end on the line on which they begin.
 
 The job is splittable and shuffles the lines once:
 
@@ -29,7 +30,9 @@ from pyspark.sql import types as T
 
 from waymark.operators.joins import join_checked
 
-OPENING = r"^\s*<(node|way|relation)(?=[\s/>])"
+OPENING = r"^\s*<(node|way|relation)(?=[\s/>]|\z)"
+CUT = r"(?=<(?:node|way|relation)(?:[\s/>]|\z))|(?=<(?:\?xml|!--|!DOCTYPE|/?osm[\s>]|bounds[\s/>]))|(?<=-->|</osm>)"
+PIECES = 1 << 24  # at most so many pieces of a line; places order them
 DOCUMENT_LINE = r"^\s*(<\?xml|<!--|<!DOCTYPE|</?osm[\s>]|<bounds[\s/>])"
 BLOCK_LINES = 1 << 16
 
@@ -46,8 +49,9 @@ RAW_ELEMENT = T.StructType([
     T.StructField("member", T.ArrayType(T.StructType([
         T.StructField("_type", T.StringType()), T.StructField("_ref", T.StringType()),
         T.StructField("_role", T.StringType())]))),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
+ROOTED = T.StructType([*(T.StructField(kind, RAW_ELEMENT) for kind in ("node", "way", "relation")),
+                       T.StructField("_corrupt_record", T.StringType())])
 XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                "columnNameOfCorruptRecord": "_corrupt_record"}
 
@@ -59,14 +63,15 @@ def _joined_text(pieces: Column) -> Column:
 
 def assemble_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per element opening line: file_name, line_no, element_type, text."""
-    marked = (lines.select("file_name", "line_no", "line")
-              .withColumn("block", F.floor(F.col("line_no") / F.lit(block_lines)).cast("bigint"))
+    marked = (lines.select("file_name", F.floor(F.col("line_no") / F.lit(block_lines)).cast("bigint").alias("block"),
+                           "line_no", F.posexplode(F.split("line", CUT, -1)).alias("piece", "line"))
+              .withColumn("place", F.col("line_no") * PIECES + F.col("piece")).drop("line_no", "piece")
               .withColumn("kind", F.regexp_extract("line", OPENING, 1))
-              .withColumn("opening", F.when(F.col("kind") != "", F.col("line_no"))))
+              .withColumn("opening", F.when(F.col("kind") != "", F.col("place"))))
 
     per_file = Window.partitionBy("file_name").orderBy("block")
     blocks = (marked.groupBy("file_name", "block")
-              .agg(F.min("line_no").alias("first_line"), F.min("opening").alias("first_open"),
+              .agg(F.min("place").alias("first_line"), F.min("opening").alias("first_open"),
                    F.max("opening").alias("last_open"))
               .withColumn("inherited", F.max("last_open").over(
                   per_file.rowsBetween(Window.unboundedPreceding, -1)))
@@ -83,28 +88,28 @@ def assemble_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
 
     # the window below clusters by (file, block); the grouping after it reuses that
     placed = join_checked(marked, blocks, ["file_name", "block"], "inner")
-    in_block = Window.partitionBy("file_name", "block").orderBy("line_no").rowsBetween(
+    in_block = Window.partitionBy("file_name", "block").orderBy("place").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     owned = (placed.withColumn("owner", F.coalesce(F.max("opening").over(in_block), F.col("inherited")))
              .where(F.col("owner").isNotNull()
                     & (F.col("opening").isNotNull() | ~F.col("line").rlike(DOCUMENT_LINE))))
 
     pieces = (owned.groupBy("file_name", "block", "owner")
-              .agg(F.min("line_no").alias("first"),
-                   F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("ls"),
+              .agg(F.min("place").alias("first"),
+                   F.array_sort(F.collect_list(F.struct("place", "line"))).alias("ls"),
                    F.max(F.when(F.col("opening").isNotNull(), F.col("kind"))).alias("kind"),
                    F.first("last_open").alias("last_open"), F.first("runs_on").alias("runs_on"))
               .withColumn("text", F.concat_ws("\n", F.transform("ls", lambda x: x["line"])))
-              .withColumn("partial", (F.floor(F.col("owner") / F.lit(block_lines)) != F.col("block"))
+              .withColumn("partial", (F.floor(F.col("owner") / F.lit(PIECES * block_lines)) != F.col("block"))
                           | ((F.col("owner") == F.col("last_open")) & F.col("runs_on")))
               .select("file_name", "owner", "first", "kind", "text", "partial"))
 
     whole = pieces.where(~F.col("partial")).select(
-        "file_name", F.col("owner").alias("line_no"), F.col("kind").alias("element_type"), "text")
+        "file_name", F.floor(F.col("owner") / PIECES).cast("bigint").alias("line_no"), F.col("kind").alias("element_type"), "text")
     merged = (pieces.where(F.col("partial")).groupBy("file_name", "owner")
               .agg(F.max("kind").alias("element_type"),
                    F.collect_list(F.struct("first", "text")).alias("parts"))
-              .select("file_name", F.col("owner").alias("line_no"), "element_type",
+              .select("file_name", F.floor(F.col("owner") / PIECES).cast("bigint").alias("line_no"), "element_type",
                       _joined_text(F.col("parts")).alias("text")))
     return whole.unionByName(merged)
 
@@ -114,14 +119,15 @@ def parse_elements(elements: DataFrame) -> DataFrame:
 
     An element is rejected when its text is not well-formed XML on its own, or when
     its id, a present version, or any node/member ref is not an integer."""
-    p = F.from_xml(F.col("text"), RAW_ELEMENT, XML_OPTIONS)
-    parsed = elements.withColumn("p", p)
+    # inside a root of its own, anything left open or closed too often breaks the text
+    rooted = F.from_xml(F.concat(F.lit("<element>"), "text", F.lit("</element>")), ROOTED, XML_OPTIONS)
+    parsed = elements.withColumn("root", rooted).withColumn("p", F.coalesce("root.node", "root.way", "root.relation"))
     nd = F.coalesce(F.col("p.nd"), F.array())
     member = F.coalesce(F.col("p.member"), F.array())
     bad_ref = F.exists(nd, lambda x: x["_ref"].try_cast("bigint").isNull())
     bad_member = F.exists(member, lambda x: x["_ref"].try_cast("bigint").isNull())
     version = F.col("p._version").try_cast("bigint")
-    accepted = (F.col("p._corrupt_record").isNull() & F.col("p").isNotNull()
+    accepted = (F.col("root._corrupt_record").isNull() & F.col("p").isNotNull()
                 & F.col("p._id").try_cast("bigint").isNotNull()
                 & (F.col("p._version").isNull() | version.isNotNull())
                 & ~bad_ref & ~bad_member)

@@ -85,11 +85,17 @@ def _highway_ways(extract: Extract, columns: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- tag tallies
 
-def building_count(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
-    """Number of ``building`` tag entries (any value, any element kind): n_buildings."""
+def building_count(spark: SparkSession, folder: str, extract: Extract | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Number of ``building`` tag entries (any value, any element kind): n_buildings.  The number is
+    also written as a line of text below ``out``."""
+    from waymark.sinks import format_lines, write_lines
+
     ex = _ex(spark, folder, extract)
     counted = C.current_tagged(ex, has_key("building")).select(key_count("building").alias("n"))
-    return counted.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_buildings"))
+    total, _ = bounded(counted.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_buildings")))
+    write_lines(format_lines(total, F.col("n_buildings")), out or work_path(spark, "building_count_txt"))
+    return total
 
 
 def street_address_counts(spark: SparkSession, folder: str, extract: Extract | None = None,
@@ -526,14 +532,15 @@ def road_network_components(spark: SparkSession, folder: str, extract: Extract |
 
 def write_key_value_report(spark: SparkSession, folder: str, extract: Extract | None = None,
                            out: str | None = None) -> DataFrame:
-    """Per-street ``addr:street`` counts as ``key<TAB>n`` text lines sorted by key."""
+    """Per-street ``addr:street`` counts as ``key<TAB>n`` lines sorted by key, written as text and
+    returned in the same order."""
     from waymark.sinks import key_value_lines, write_lines
 
-    counts = street_address_counts(spark, folder, extract)
+    counts, _ = bounded(street_address_counts(spark, folder, extract))  # counted once for both
     lines = key_value_lines(counts, "street", "n_tags")
     path = out or work_path(spark, "street_counts_txt")
     write_lines(lines, path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return lines
 
 
 __all__ = [name for name in dir() if not name.startswith("_")] + ["MAX_BROADCAST_ROWS"]

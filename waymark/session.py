@@ -9,13 +9,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app_name: str = "waymark", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "waymark", shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None) -> SparkSession:
-    """A session tuned for these jobs: AQE on, UTC, no web UI."""
+    """A session tuned for these jobs: AQE on, UTC, no web UI.
+
+    Master and shuffle partitions are only set when given, so that those of ``spark-submit``
+    hold; without either, Spark runs locally on all cores."""
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -23,6 +24,10 @@ def build_session(master: str = "local[*]", app_name: str = "waymark", shuffle_p
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()

@@ -24,6 +24,6 @@ def format_lines(df: DataFrame, *parts: Column | str) -> DataFrame:
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a one-column string frame as plain, unquoted text lines.
 
-    The text writer keeps the frame's order within and across part files, so a
-    globally sorted frame gives files that read back in order."""
+    Part files are numbered in the frame's order.  Spark may read them back in another, so a
+    caller who needs the order keeps the frame."""
     lines.write.mode("overwrite").text(path)

@@ -30,7 +30,7 @@ def read_osm_text(spark: SparkSession, path: str, max_split_bytes: int | None =
                .select(F.col("_metadata.file_path").alias("file_name"),
                        F.col("_metadata.file_block_start").alias("split_start"),
                        F.monotonically_increasing_id().alias("_row"),
-                       F.regexp_replace("value", "\r$", "").alias("line"))
+                       F.regexp_replace("value", r"\r\z", "").alias("line"))
                .checkpoint(eager=True))
     finally:
         if max_split_bytes is not None:

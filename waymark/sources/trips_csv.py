@@ -18,6 +18,7 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     each file a single task, so it is off by default."""
     raw = (spark.read.option("header", "true").option("inferSchema", "false")
            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+           .option("escape", '"')  # a quote inside a quoted field is doubled
            .option("multiLine", "true" if multi_line else "false")
            .option("mode", "FAILFAST").csv(path))
     missing = [c for c in S.TRIP_COLUMNS if c not in raw.columns]
@@ -29,6 +30,6 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
 def write_trips_csv(trips: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write trips as CSV with a header, keeping surrounding spaces in values."""
     cols = columns or S.TRIP_COLUMNS
-    (trips.select(*cols).write.mode("overwrite").option("header", "true")
+    (trips.select(*cols).write.mode("overwrite").option("header", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))

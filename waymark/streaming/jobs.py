@@ -165,7 +165,9 @@ def run_top_start_places(spark: SparkSession, source: str, extract: Extract, out
         # read the batch back instead of evaluating the stateful plan a second time
         written = spark.read.schema(COUNTS).parquet(os.path.join(counts_dir, f"{BATCH}={batch_id}"))
         names = written.where(F.col("place").isNotNull()).select(F.col("place").alias("name")).distinct()
-        names = names.join(_read_batches(spark, probed_dir, PROBED), "name", "left_anti")
+        # a replayed batch must not see the names that it has already written
+        earlier = _read_batches(spark, probed_dir, PROBED).where(F.col(BATCH) < F.lit(batch_id))
+        names = names.join(earlier, "name", "left_anti")
         hits = values_in_extract(extract, names).withColumn("hit", F.lit(True))
         probed = (names.join(hits, "name", "left")
                   .select("name", F.coalesce("hit", F.lit(False)).alias("matched")))
