@@ -14,6 +14,7 @@ import base64
 import heapq
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -105,8 +106,9 @@ class Merges:
         return ids[alive], found
 
 
-def part_encoder(ranks: dict[bytes, int], pattern: str) -> PartEncoder:
-    merges, split = Merges(ranks), regex.compile(pattern).findall
+@lru_cache(maxsize=1)  # a worker process keeps it for its next task
+def part_encoder(vocabulary: tuple[tuple[bytes, int], ...], pattern: str) -> PartEncoder:
+    merges, split = Merges(dict(vocabulary)), regex.compile(pattern).findall
 
     def encode(new: list[str]) -> tuple[np.ndarray, np.ndarray]:
         cut = [split(part) for part in new]
@@ -121,7 +123,7 @@ def part_encoder(ranks: dict[bytes, int], pattern: str) -> PartEncoder:
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
     """doc_id and ``ids`` (array of int) of every whole text; null and empty text has none."""
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)  # the vocabulary: a fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(ranks.items()))  # the vocabulary: a fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = part_encoder(shared.value, pattern)
@@ -142,7 +144,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in shared.value.items()}
         for batch in batches:
-            texts = [b"".join(map(tokens.__getitem__, x.values.to_pylist() if x.is_valid else [])) for x in batch.column(1)]
+            texts = [b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist() if x.is_valid else [])) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=["doc_id", "ids", "decoded"])
 
