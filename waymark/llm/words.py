@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from waymark.llm.units import portions
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -36,7 +38,7 @@ def map_texts(docs: DataFrame, fn: Callable[[Iterator[tuple[object, bytes]]], It
               schema: str) -> DataFrame:
     """Run ``fn`` over (doc_id, text as UTF-8 bytes) pairs in Arrow batches.
 
-    ``fn`` gets one batch's pairs and yields one tuple per output row.  Null text comes as
+    ``fn`` gets the pairs of one batch, of bounded bytes, and yields one tuple per output row.  Null text comes as
     empty bytes.  Only the two columns are read, whatever else ``docs`` has."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
@@ -44,7 +46,7 @@ def map_texts(docs: DataFrame, fn: Callable[[Iterator[tuple[object, bytes]]], It
     arrow = to_arrow_schema(_parse_datatype_string(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (portion for batch in batches for portion in portions(batch)):
             pairs = ((i.as_py(), t.as_py() or b"") for i, t in zip(*batch.columns, strict=True))
             rows = list(fn(pairs))
             columns = list(zip(*rows, strict=True)) or [[]] * len(arrow)
