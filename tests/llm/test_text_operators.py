@@ -53,6 +53,7 @@ def test_bpe_equals_the_library(spark, odd_docs, no_docs, tokenizer_dir):
     for r in found:
         assert r.ids == library.encode_ordinary(texts[r.doc_id])
         assert bytes(r.decoded) == texts[r.doc_id].encode()
+    assert sorted(map(repr, bpe.encode_and_decode(odd_docs, ranks).collect())) == sorted(map(repr, found))
     assert rows(bpe.encode_texts(no_docs, ranks)) == []
 
 

@@ -13,12 +13,13 @@ from __future__ import annotations
 import base64
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,12 +122,14 @@ def part_encoder(vocabulary: tuple[tuple[bytes, int], ...], pattern: str) -> Par
     return PartEncoder(encode)
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """doc_id and ``ids`` (array of int) of every whole text; null and empty text has none."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(ranks.items()))  # the vocabulary: a fixed size
+Batches = Iterator[pa.RecordBatch]
+Vocabulary = Broadcast[tuple[tuple[bytes, int], ...]]
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = part_encoder(shared.value, pattern)
+def encoding(vocabulary: Vocabulary, pattern: str) -> Callable[[Batches], Batches]:
+    """What a task does to turn (doc_id, text) into (doc_id, ids)."""
+    def run(batches: Batches) -> Batches:
+        encode = part_encoder(vocabulary.value, pattern)
         for batch in (portion for batch in batches for portion in portions(batch)):
             ids = encode(t.as_py() or "" for t in batch.column(1))
             offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
@@ -134,18 +137,40 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
                 [batch.column(0), pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *ids]))],
                 names=["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids array<int>")
+    return run
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``decoded``, the bytes that ``ids`` stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+def decoding(vocabulary: Vocabulary) -> Callable[[Batches], Batches]:
+    """What a task does to add ``decoded`` to (doc_id, ids)."""
+    def run(batches: Batches) -> Batches:
+        tokens = {rank: token for token, rank in vocabulary.value}
         for batch in batches:
             texts = [b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist() if x.is_valid else [])) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
                                              names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, decoded binary")
+    return run
+
+
+def share(df: DataFrame, ranks: dict[bytes, int]) -> Vocabulary:
+    return df.sparkSession.sparkContext.broadcast(tuple(ranks.items()))  # the vocabulary: a fixed size
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """doc_id and ``ids`` (array of int) of every whole text; null and empty text has none."""
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        encoding(share(docs, ranks), pattern), "doc_id bigint, ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Add ``decoded``, the bytes that ``ids`` stand for."""
+    return encoded.select("doc_id", "ids").mapInArrow(
+        decoding(share(encoded, ranks)), "doc_id bigint, ids array<int>, decoded binary")
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, with one Python worker a task instead of two."""
+    vocabulary = share(docs, ranks)
+    encode, decode = encoding(vocabulary, pattern), decoding(vocabulary)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        lambda batches: decode(encode(batches)), "doc_id bigint, ids array<int>, decoded binary")

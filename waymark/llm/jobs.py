@@ -106,7 +106,7 @@ def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded(docs: DataFrame) -> DataFrame:
     ranks = bpe.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks)
+    decoded = bpe.encode_and_decode(docs, ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
