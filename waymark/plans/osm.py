@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waymark import schema as S
+from waymark.functions.geo import great_circle
 from waymark.functions.tags import has_key, has_tag, has_tag_in, key_count, tag_count, tag_value
 from waymark.functions.ways import node_count
 from waymark.operators import current as C
@@ -484,15 +485,6 @@ def junction_nodes(spark: SparkSession, folder: str, extract: Extract | None = N
 EARTH_RADIUS_KM = 6371.0088  # mean Earth radius (IUGG)
 
 
-def _great_circle_km(lat1, lon1, lat2, lon2):
-    """Haversine distance in km between two points given in degrees."""
-    dlat = F.radians(lat2 - lat1)
-    dlon = F.radians(lon2 - lon1)
-    h = (F.pow(F.sin(dlat / 2), 2)
-         + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(dlon / 2), 2))
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
-
-
 def highway_length_per_type(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
     """Per highway type (value of the first ``highway`` tag): current highway ways and
     their great-circle length in km (rounded to metres), summed over consecutive node
@@ -514,7 +506,7 @@ def highway_length_per_type(spark: SparkSession, folder: str, extract: Extract |
                          F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     segments = located.join(nxt, (located["way_id"] == nxt["_w"]) & (located["pos"] == nxt["_p"]))
     lengths = segments.groupBy("highway_type").agg(
-        F.sum(_great_circle_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))).alias("_km"))
+        F.sum(great_circle(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"), EARTH_RADIUS_KM)).alias("_km"))
     counts = ways.groupBy("highway_type").agg(F.count(F.lit(1)).cast("bigint").alias("n_ways"))
     joined = counts.join(lengths, counts["highway_type"].eqNullSafe(lengths["highway_type"]), "left")
     return joined.select(counts["highway_type"], "n_ways",
