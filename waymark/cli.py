@@ -1,7 +1,7 @@
 """Command line: ``python -m waymark.cli <command> ...``.
 
 report  run every analysis over element and trip tables, one output folder each
-ingest  parse raw OSM XML files into element tables and a quarantine
+ingest  parse raw OSM XML files into the element tables that ``report`` reads, and a quarantine
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--ways", required=True)
     rep.add_argument("--relations", required=True)
     rep.add_argument("--trips", required=True)
+    rep.add_argument("--csv-trips", action="store_true", help="trips are CSV files with a header, not Parquet")
     rep.add_argument("--out", required=True)
     rep.add_argument("--only", nargs="*")
     rep.add_argument("--parallelism", type=int, default=4, help="analyses submitted at once")
@@ -35,13 +36,12 @@ def main(argv: list[str] | None = None) -> None:
         from waymark.plans.report import run_report
 
         run_report(spark, args.nodes, args.ways, args.relations, args.trips, args.out, args.only,
-                   args.parallelism).show(100, False)
+                   args.parallelism, args.csv_trips).show(100, False)
     elif args.command == "ingest":
-        from waymark.plans.ingest import read_accepted, read_rejected, write_ingest
-        from waymark.sources.osm_text import read_osm_text
+        from waymark.plans.ingest import load_osm_files, read_ingested
 
-        write_ingest(read_osm_text(spark, args.input), args.out)
-        print("accepted", read_accepted(spark, args.out).count(), "rejected", read_rejected(spark, args.out).count())
+        load_osm_files(spark, args.input, args.out)
+        read_ingested(spark, f"{args.out}/ingested").groupBy("status", "element_type").count().show()
 
 
 if __name__ == "__main__":

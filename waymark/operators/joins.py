@@ -23,7 +23,7 @@ def bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFram
     """Materialise ``df`` and report whether it has at most ``max_rows`` rows."""
     spark = df.sparkSession
     path = work_path(spark, "side")
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     saved = spark.read.schema(df.schema).parquet(path)
     return saved, saved.count() <= max_rows
 

@@ -99,8 +99,8 @@ def write_checked(trips: DataFrame, path: str) -> None:
     ``path/quarantine``.  One scan, split by a flag column into two partitions."""
     flagged = trips.select(*S.TRIP_COLUMNS, F.coalesce(is_invalid(), F.lit(False)).alias("_bad"))
     (flagged.withColumn("part", F.when(F.col("_bad"), F.lit("quarantine")).otherwise(F.lit("trips")))
-     .drop("_bad").write.mode("overwrite").partitionBy("part").parquet(path + "/_split"))
+     .drop("_bad").write.partitionBy("part").parquet(path + "/_split"))
     # with a schema, as an empty table leaves no file to take one from
     split = trips.sparkSession.read.schema(T.StructType([*S.TRIPS.fields, T.StructField("part", T.StringType())])).parquet(path + "/_split")
-    split.where(F.col("part") == "trips").drop("part").write.mode("overwrite").parquet(path + "/trips")
-    split.where(F.col("part") == "quarantine").drop("part").write.mode("overwrite").parquet(path + "/quarantine")
+    split.where(F.col("part") == "trips").drop("part").write.parquet(path + "/trips")
+    split.where(F.col("part") == "quarantine").drop("part").write.parquet(path + "/quarantine")

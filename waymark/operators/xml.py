@@ -41,6 +41,10 @@ BLOCK_LINES = 1 << 16
 RAW_ELEMENT = T.StructType([
     T.StructField("_id", T.StringType()),
     T.StructField("_version", T.StringType()),
+    T.StructField("_changeset", T.StringType()),
+    T.StructField("_uid", T.StringType()),
+    T.StructField("_user", T.StringType()),
+    T.StructField("_timestamp", T.StringType()),
     T.StructField("_lat", T.StringType()),
     T.StructField("_lon", T.StringType()),
     T.StructField("tag", T.ArrayType(T.StructType([
@@ -118,7 +122,8 @@ def parse_elements(elements: DataFrame) -> DataFrame:
     """Parse assembled elements: adds ``accepted`` and the typed element columns.
 
     An element is rejected when its text is not well-formed XML on its own, or when
-    its id, a present version, or any node/member ref is not an integer."""
+    its id, a present version, or any node/member ref is not an integer.  Of the other
+    attributes, one that cannot be read is null."""
     # inside a root of its own, anything left open or closed too often breaks the text
     rooted = F.from_xml(F.concat(F.lit("<element>"), "text", F.lit("</element>")), ROOTED, XML_OPTIONS)
     parsed = elements.withColumn("root", rooted).withColumn("p", F.coalesce("root.node", "root.way", "root.relation"))
@@ -137,6 +142,10 @@ def parse_elements(elements: DataFrame) -> DataFrame:
         F.coalesce(accepted, F.lit(False)).alias("accepted"),
         F.col("p._id").try_cast("bigint").alias("id"),
         version.alias("version"),
+        F.col("p._changeset").try_cast("bigint").alias("changeset"),
+        F.col("p._uid").try_cast("bigint").alias("uid"),
+        F.col("p._user").alias("user_name"),
+        F.col("p._timestamp").try_cast("timestamp").alias("ts"),
         F.when(is_node, F.col("p._lat").try_cast("double")).alias("lat"),
         F.when(is_node, F.col("p._lon").try_cast("double")).alias("lon"),
         F.transform(F.coalesce(F.col("p.tag"), F.array()),

@@ -81,7 +81,7 @@ def station_demand_forecast(spark: SparkSession, folder: str, trips: DataFrame |
         "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(23).cast("bigint"))).alias("hour_of_day"))
     (join_checked(slots, city, ["weekend", "hour_of_day"])
      .select("station_id", "weekend", "hour_of_day", (F.col("share") * F.col("city")).alias("rate"))
-     .write.mode("overwrite").parquet(f"{path}/model"))
+     .write.parquet(f"{path}/model"))
     model = spark.read.parquet(f"{path}/model")
 
     week = F.sequence(F.lit(start).cast("bigint"), F.lit(start + 167).cast("bigint")) if ends["last"] is not None else F.array().cast("array<bigint>")
@@ -91,11 +91,11 @@ def station_demand_forecast(spark: SparkSession, folder: str, trips: DataFrame |
     (join_checked(seen, model, ["station_id", "weekend", "hour_of_day"], "left")
      .select("station_id", F.timestamp_seconds(F.col("h") * 3600).alias("hour"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n_trips"),
              F.coalesce("rate", F.lit(0.0)).alias("predicted"))
-     .write.mode("overwrite").parquet(f"{path}/forecast"))
+     .write.parquet(f"{path}/forecast"))
     forecast = spark.read.parquet(f"{path}/forecast")
 
     mean = (counts.where(F.col("h") < start).agg(F.sum("n")).first()[0] or 0) / max(1, start - (ends["first"] or 0))
-    forecast_error(forecast, mean).write.mode("overwrite").parquet(f"{path}/error")
+    forecast_error(forecast, mean).write.parquet(f"{path}/error")
     return forecast
 
 

@@ -123,7 +123,7 @@ def flatten_osm_tags(spark: SparkSession, folder: str, extract: Extract | None =
     """Write the flat tags table (element_type, id, pos, k, v) and return it."""
     ex = _ex(spark, folder, extract)
     path = out or work_path(spark, "tags")
-    TG.flatten_tags(ex).write.mode("overwrite").partitionBy("element_type").parquet(path)
+    TG.flatten_tags(ex).write.partitionBy("element_type").parquet(path)
     return spark.read.schema(FLAT_TAGS).parquet(path).select("element_type", "id", "pos", "k", "v")
 
 
@@ -168,7 +168,7 @@ def current_osm_elements(spark: SparkSession, folder: str, extract: Extract | No
     kind (``element_type=`` partitions).  Rerunning writes the same tables."""
     ex = _ex(spark, folder, extract)
     path = out or work_path(spark, "current")
-    C.current_elements(ex).write.mode("overwrite").partitionBy("element_type").parquet(path)
+    C.current_elements(ex).write.partitionBy("element_type").parquet(path)
     return spark.read.schema(S.ELEMENTS).parquet(path).select(*[f.name for f in S.ELEMENTS.fields])
 
 
@@ -303,7 +303,7 @@ def build_way_nodes(spark: SparkSession, folder: str, extract: Extract | None =
     """Write the way-node link table (way_id, pos, node_id) of current ways and return it."""
     ex = _ex(spark, folder, extract)
     path = out or work_path(spark, "way_nodes")
-    way_nodes(C.current_ways(ex, ["node_refs"])).write.mode("overwrite").parquet(path)
+    way_nodes(C.current_ways(ex, ["node_refs"])).write.parquet(path)
     return spark.read.schema(WAY_NODES).parquet(path)
 
 

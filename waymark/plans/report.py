@@ -75,15 +75,17 @@ TRIP_ONLY_ANALYSES: dict[str, ExtractAnalysis] = {
 
 
 def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_files: str, out: str,
-               only: Sequence[str] | None = None, parallelism: int = 4) -> DataFrame:
+               only: Sequence[str] | None = None, parallelism: int = 4, csv_trips: bool = False) -> DataFrame:
     """Write each analysis to ``out/<name>``; return (analysis, path, n_rows).
 
+    Trips are a Parquet table, or with ``csv_trips`` exported CSV files, which are loaded once.
+
     The analyses are independent, so up to ``parallelism`` of them are submitted at
     once from separate threads; Spark schedules their jobs side by side, which keeps
     executors busy while small analyses wait on job start-up.  Each output folder is
     written by exactly one analysis."""
     extract = Extract(read_nodes(spark, nodes), read_ways(spark, ways), read_relations(spark, relations))
-    trip_rows = read_trips(spark, trip_files)
+    trip_rows = trips.load_bike_trips(spark, trip_files) if csv_trips else read_trips(spark, trip_files)
     analyses = {**EXTRACT_ANALYSES, **TRIP_ANALYSES, **TRIP_ONLY_ANALYSES}
     chosen = [(name, fn) for name, fn in analyses.items() if only is None or name in only]
 
@@ -96,7 +98,7 @@ def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_
             result = fn(spark, "", trips=trip_rows)
         else:
             result = fn(spark, "", extract=extract)
-        result.write.mode("overwrite").parquet(path)
+        result.write.parquet(path)
         return name, path, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

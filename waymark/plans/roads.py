@@ -37,7 +37,7 @@ def road_graph(spark: SparkSession, folder: str, extract: Extract | None = None,
     (C.current_versions(nodes, "node_id", ["lat", "lon", "shared"]).where("lat is not null and lon is not null")
      .write.parquet(nodes_path))
     nodes = spark.read.parquet(nodes_path)
-    nodes.where("shared").drop("shared").write.mode("overwrite").parquet(f"{path}/junctions")
+    nodes.where("shared").drop("shared").write.parquet(f"{path}/junctions")
 
     along = Window.partitionBy("way_id").orderBy("pos")
     points = (join_checked(refs, nodes, "node_id")
@@ -49,7 +49,7 @@ def road_graph(spark: SparkSession, folder: str, extract: Extract | None = None,
                  .agg(F.min_by("node_id", "pos").alias("from_node"), F.max_by("next.node_id", "pos").alias("to_node"),
                       F.sum(length).alias("length_m"))
                  .withColumn("seg", F.col("seg").cast("int")))
-    stretches.write.mode("overwrite").parquet(f"{path}/stretches")
+    stretches.write.parquet(f"{path}/stretches")
     return spark.read.parquet(f"{path}/stretches")
 
 

@@ -150,7 +150,7 @@ def dedupe_bike_trips(spark: SparkSession, folder: str, trips: DataFrame | None
                       out: str | None = None) -> DataFrame:
     """Write the trips with exact repeated rows removed and return that table."""
     path = out or work_path(spark, "trips_dedup")
-    TR.dedupe(_trips(spark, folder, trips)).write.mode("overwrite").parquet(path)
+    TR.dedupe(_trips(spark, folder, trips)).write.parquet(path)
     return spark.read.schema(S.TRIPS).parquet(path)
 
 
@@ -170,5 +170,5 @@ def load_bike_trips(spark: SparkSession, csv_path: str, out: str | None = None,
     from waymark.sources.trips_csv import read_trips_csv
 
     path = out or work_path(spark, "trips_typed")
-    read_trips_csv(spark, csv_path, multi_line=multi_line).write.mode("overwrite").parquet(path)
+    read_trips_csv(spark, csv_path, multi_line=multi_line).write.parquet(path)
     return spark.read.schema(S.TRIPS).parquet(path)

@@ -26,4 +26,4 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
     Part files are numbered in the frame's order.  Spark may read them back in another, so a
     caller who needs the order keeps the frame."""
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)

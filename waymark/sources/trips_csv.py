@@ -30,6 +30,6 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
 def write_trips_csv(trips: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Write trips as CSV with a header, keeping surrounding spaces in values."""
     cols = columns or S.TRIP_COLUMNS
-    (trips.select(*cols).write.mode("overwrite").option("header", "true").option("escape", '"')
+    (trips.select(*cols).write.option("header", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
