@@ -257,6 +257,20 @@ def test_licenses(spark):
     assert rows(licenses.scan(spark.createDataFrame([], "path string, text string"))) == []
 
 
+def test_full_licence_texts(spark):
+    """As projects keep them: with a holder, an introduction, other line breaks or without the appendix."""
+    texts = licenses.full_texts()
+    assert set(licenses.TEMPLATES) < set(texts)
+    files = []
+    for name, text in texts.items():
+        text = text.split("APPENDIX: How to apply")[0].split("How to Apply These Terms")[0]
+        files += [(f"{name}/wrapped/LICENSE", f"Fish counter\n\nCopyright (c) 2019 Ada Example\n\n{text}"), (f"{name}/wrapped/src/x.py", "code"),
+                  (f"{name}/flat/COPYING", " ".join(text.split())), (f"{name}/flat/y.py", None)]
+    found = licenses.scan(spark.createDataFrame(files, "path string, text string")).collect()
+    assert len(found) == 4 * len(texts)
+    assert [(r.path, r.license) for r in found if r.license != r.path.split("/")[0]] == []
+
+
 def test_fold_is_the_checksum_of_the_id(spark):
     found = spark.range(50).select("id", labelled.fold(F.col("id"), 5).alias("fold")).collect()
     assert all(r.fold == zlib.crc32(str(r.id).encode()) % 5 for r in found)

@@ -1,13 +1,15 @@
 """Licences of files: notices matched to templates, and inheritance from parent folders.
 
-Licence files are compared with the templates as a whole, other files by each of their lines that
-speaks of a licence.  Both become sparse TF-IDF vectors, and the template with the highest cosine
-names the licence.  A file without a notice of its own has the licence of the nearest folder above
+Licence files are compared as a whole, with the full texts of the licences and with short notices;
+other files by each of their lines that speaks of a licence, with the notices only.  All become sparse
+TF-IDF vectors, and the template with the highest cosine names the licence.  A file without a notice of its own has the licence of the nearest folder above
 it that holds a licence file.
 """
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,12 @@ LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
 LONGEST_NOTICE = 400  # characters; a longer line is prose, not a notice
 
 
+def full_texts() -> dict[str, str]:
+    """The whole text of each licence that ``licence_texts`` holds, by its SPDX name."""
+    files = resources.files("waymark.llm").joinpath("licence_texts").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files if file.name.endswith(".txt")}
+
+
 def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
@@ -41,12 +49,13 @@ def _vectors(texts: DataFrame) -> DataFrame:
 
 
 def match_templates(notices: DataFrame, templates: dict[str, list[str]]) -> DataFrame:
-    """For each distinct ``notice`` the ``license`` with the highest cosine and that ``similarity``.
+    """For each ``key`` of the distinct ``notices`` (key, text) the ``license`` with the highest cosine and
+    that ``similarity``.
 
     Document frequencies are those of all distinct notices and the templates together."""
     spark = notices.sparkSession
     path = work_path(spark, "notices")
-    _vectors(notices.select(F.col("notice").alias("key"), F.col("notice").alias("text"))).write.parquet(path)
+    _vectors(notices).write.parquet(path)
     found = spark.read.parquet(path)
     texts = [(f"{name}\n{i}", text) for name, notices in templates.items() for i, text in enumerate(notices)]
     known = _vectors(spark.createDataFrame(texts, "key string, text string"))
@@ -64,7 +73,7 @@ def match_templates(notices: DataFrame, templates: dict[str, list[str]]) -> Data
                                                  (F.col("dot") / F.col("length")).alias("similarity"))
     # equal cosines: the first name
     best = F.min(F.struct((-F.round("similarity", 9)).alias("order"), "license", "similarity"))
-    return ranked.groupBy("key").agg(best.alias("best")).select(F.col("key").alias("notice"), "best.license", "best.similarity")
+    return ranked.groupBy("key").agg(best.alias("best")).select("key", "best.license", "best.similarity")
 
 
 def scan(files: DataFrame, templates: dict[str, list[str]] | None = None, at_least: float = 0.5) -> DataFrame:
@@ -77,13 +86,19 @@ def scan(files: DataFrame, templates: dict[str, list[str]] | None = None, at_lea
     named = files.where(F.col("path").isNotNull()).select("path", "text", F.col("path").rlike(LICENCE_FILE).alias("whole"))
     lines = F.when(F.col("whole"), F.array("text")).otherwise(
         F.filter(F.split("text", "\n"), lambda x: (F.length(x) <= LONGEST_NOTICE) & x.rlike(NOTICE)))
-    notices = named.select("path", "whole", F.explode(lines).alias("notice")).where(F.col("notice").isNotNull()).distinct()
+    notices = named.select("path", "whole", F.explode(lines).alias("text")).where(F.col("text").isNotNull()).distinct()
+    notices = notices.withColumn("key", F.sha2("text", 256))  # short beside a whole licence
     path = work_path(spark, "file_notices")
     notices.write.parquet(path)
     notices = spark.read.parquet(path)
-    matched = match_templates(notices.select("notice").distinct(), templates or TEMPLATES).where(F.col("similarity") >= at_least)
+    short = templates or TEMPLATES
+    full = full_texts()
+    long = {name: short.get(name, []) + [full[name]] * (name in full) for name in [*short, *(full.keys() - short.keys())]}
+    matched = [match_templates(notices.where(F.col("whole") == whole).select("key", "text").dropDuplicates(["key"]), known)
+               .withColumn("whole", F.lit(whole)) for whole, known in ((True, long), (False, short))]
+    matched = matched[0].unionByName(matched[1]).where(F.col("similarity") >= at_least)
     best = F.min(F.struct((-F.col("similarity")).alias("order"), "license", "similarity"))
-    own = (join_checked(notices, matched, "notice").groupBy("path", "whole").agg(best.alias("own")))
+    own = (join_checked(notices.select("path", "whole", "key"), matched, ["whole", "key"]).groupBy("path", "whole").agg(best.alias("own")))
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     holders = own.where("whole").groupBy(folder.alias("above")).agg(F.min("own").alias("given"))
