@@ -271,6 +271,21 @@ def test_full_licence_texts(spark):
     assert [(r.path, r.license) for r in found if r.license != r.path.split("/")[0]] == []
 
 
+def test_licence_notices_in_long_lines(spark):
+    paragraph = next(x for x in licenses.full_texts()["MIT"].split("\n") if x.startswith("Permission"))
+    code = " ".join(f"x{i} = {i};" for i in range(90))
+    prose = " ".join(f"word{i}" for i in range(90))
+    files = [("a/LICENSE", "Licensed under CC BY-NC 4.0."), ("a/mit.py", f"# {paragraph}\ncode"),
+             ("a/flat.js", f"/* Licensed under the Apache License, Version 2.0. */ {code}"),
+             ("a/late.js", f"{code} /* This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. */ {code}"),
+             ("a/run_on.txt", f"{prose} redistribution and use in source and binary forms, with or without modification, are permitted {prose}"),
+             ("a/none.txt", f"{prose} licensed {prose}")]
+    assert len(paragraph) > licenses.LONGEST_NOTICE
+    found = {r.path: (r.license, r.found) for r in licenses.scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"a/LICENSE": ("CC-BY-NC-4.0", "notice"), "a/mit.py": ("MIT", "notice"), "a/flat.js": ("Apache-2.0", "notice"),
+                     "a/late.js": ("MPL-2.0", "notice"), "a/run_on.txt": ("BSD-3-Clause", "notice"), "a/none.txt": ("CC-BY-NC-4.0", "folder")}
+
+
 def test_fold_is_the_checksum_of_the_id(spark):
     found = spark.range(50).select("id", labelled.fold(F.col("id"), 5).alias("fold")).collect()
     assert all(r.fold == zlib.crc32(str(r.id).encode()) % 5 for r in found)

@@ -1,7 +1,7 @@
 """Licences of files: notices matched to templates, and inheritance from parent folders.
 
 Licence files are compared as a whole, with the full texts of the licences and with short notices;
-other files by each of their lines that speaks of a licence, with the notices only.  All become sparse
+other files by each line, or passage of a long line, that speaks of a licence, with the notices only.  All become sparse
 TF-IDF vectors, and the template with the highest cosine names the licence.  A file without a notice of its own has the licence of the nearest folder above
 it that holds a licence file.
 """
@@ -30,7 +30,9 @@ TEMPLATES = {
 }
 NOTICE = r"(?i)\blicen[sc]ed?\b|\bcopyright\b|spdx|permission is hereby|redistribution and use"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
-LONGEST_NOTICE = 400  # characters; a longer line is prose, not a notice
+LONGEST_NOTICE = 400  # characters; a longer line holds more than a notice and is cut
+LONGEST_SENTENCE = 200
+STRETCHES = (12, 24)  # words, about as many as short and long notices have
 
 
 def full_texts() -> dict[str, str]:
@@ -43,6 +45,17 @@ def terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*"), F.lit(0))
 
 
+def passages(line: Column) -> Column:
+    """A line that can be one notice as it is, a longer one in sentences.  Long sentences become
+    overlapping stretches of words, so that what surrounds a notice does not outweigh it."""
+    word = r"(?:\S++\s*+)"
+    stretches = [rf"(?=({word}{{1,{n}}}+)){word}{{1,{n // 4}}}+" for n in STRETCHES]
+    cut = lambda x: F.concat(*[F.regexp_extract_all(x, F.lit(s), F.lit(1)) for s in stretches])
+    sentences = F.transform(F.split(line, r"(?<=[.:;!?])\s+"),
+                            lambda x: F.when(F.length(x) <= LONGEST_SENTENCE, F.array(x)).otherwise(cut(x)))
+    return F.when(F.length(line) <= LONGEST_NOTICE, F.array(line)).otherwise(F.flatten(sentences))
+
+
 def _vectors(texts: DataFrame) -> DataFrame:
     """(key, text) as (key, term, tf)."""
     return texts.select("key", F.explode(terms(F.col("text"))).alias("term")).groupBy("key", "term").agg(F.count(F.lit(1)).alias("tf"))
@@ -84,8 +97,9 @@ def scan(files: DataFrame, templates: dict[str, list[str]] | None = None, at_lea
     counts.  Null text has no notice; rows with a null path are left out."""
     spark = files.sparkSession
     named = files.where(F.col("path").isNotNull()).select("path", "text", F.col("path").rlike(LICENCE_FILE).alias("whole"))
+    speaks = lambda x: x.rlike(NOTICE)
     lines = F.when(F.col("whole"), F.array("text")).otherwise(
-        F.filter(F.split("text", "\n"), lambda x: (F.length(x) <= LONGEST_NOTICE) & x.rlike(NOTICE)))
+        F.filter(F.flatten(F.transform(F.filter(F.split("text", "\n"), speaks), passages)), speaks))
     notices = named.select("path", "whole", F.explode(lines).alias("text")).where(F.col("text").isNotNull()).distinct()
     notices = notices.withColumn("key", F.sha2("text", 256))  # short beside a whole licence
     path = work_path(spark, "file_notices")
@@ -97,7 +111,7 @@ def scan(files: DataFrame, templates: dict[str, list[str]] | None = None, at_lea
     matched = [match_templates(notices.where(F.col("whole") == whole).select("key", "text").dropDuplicates(["key"]), known)
                .withColumn("whole", F.lit(whole)) for whole, known in ((True, long), (False, short))]
     matched = matched[0].unionByName(matched[1]).where(F.col("similarity") >= at_least)
-    best = F.min(F.struct((-F.col("similarity")).alias("order"), "license", "similarity"))
+    best = F.min(F.struct((-F.round("similarity", 9)).alias("order"), "license", "similarity"))
     own = (join_checked(notices.select("path", "whole", "key"), matched, ["whole", "key"]).groupBy("path", "whole").agg(best.alias("own")))
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
