@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Byte-level BPE ids of every document, as digests with a checked way back."""
+    """Byte-level BPE ids of every document, with digests of them and of the text they decode to."""
     return jobs.encoded(docs)
 
 

@@ -101,13 +101,14 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents, decode the ids again and return digests of both."""
-    return encoded(read_documents(spark, folder))
+    return encoded(read_documents(spark, folder)).drop("ids")
 
 
 def encoded(docs: DataFrame) -> DataFrame:
+    """The token ids of all documents, with digests of them and of the text they decode to."""
     ranks = bpe.load_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     decoded = bpe.encode_and_decode(docs, ranks)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
