@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import sf_dir
 from waymark.llm import bpe
@@ -18,3 +21,15 @@ def test_the_last_stage_holds_the_token_ids(spark):
     found = corpus_pipeline.encode(spark, docs, folder).collect()
     assert {r.doc_id: b"".join(tokens[i] for i in r.ids) for r in found} == texts
     assert all(r.n_tokens == len(r.ids) for r in found)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_toxic, corpus_pipeline.drop_poor, corpus_pipeline.drop_near_copies])
+def test_filters_judge_documents_without_an_id(spark, stage):
+    folder = sf_dir("sf0.001")
+    docs = read_documents(spark, folder)
+    docs = docs.unionByName(docs.where("doc_id % 10 = 0").withColumn("doc_id", F.col("doc_id") + 1_000_000))  # exact copies
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("bigint"))
+    kept, found = stage(spark, docs, folder).collect(), stage(spark, nameless, folder).collect()
+    assert len(found) == len(kept) < docs.count() and {r.doc_id for r in found} == {None}
+    if stage is not corpus_pipeline.drop_near_copies:  # there, which one of a group stays depends on the ids
+        assert sorted(r.text or "" for r in found) == sorted(r.text or "" for r in kept)
