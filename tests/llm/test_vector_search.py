@@ -29,5 +29,15 @@ def test_top_k_equals_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, found)) == want
 
 
+def test_repeated_queries(spark):
+    """Copies of a query neither repeat its neighbours nor push them out."""
+    vectors = np.random.default_rng(1).normal(0, 0.2, (300, 8)).astype(np.float32)
+    vectors[0] *= 4  # its own rows score highest
+    table = [(i, v.tolist(), 0, "") for i, v in enumerate(vectors)]
+    once = vector_search.top_k(spark.createDataFrame(table, SCHEMA), F.col("vec_id") == 0, k=10).collect()
+    often = vector_search.top_k(spark.createDataFrame(table + table[:1] * 40, SCHEMA), F.col("vec_id") == 0, k=10).collect()
+    assert len({r.vec_id for r in once}) == 10 and sorted(often) == sorted(once)
+
+
 def test_no_vectors(spark):
     assert vector_search.top_k(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 20 == 0).collect() == []

@@ -30,10 +30,11 @@ class SortedLists:
         self.eighths = 1  # part of each list that was enough for the last query
         self.exact = float(np.abs(vectors).max(initial=0)) ** 2 * max(1, vectors.shape[1]) < 2 ** 52
 
-    def candidates(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that can be among the k best."""
+    def candidates(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
+        """Rows of other vectors that can be among the k best."""
         n = len(self.ids)
-        rows = np.arange(n)
+        own = self.ids == query_id
+        rows = np.flatnonzero(~own)
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         if not self.exact or n <= 4 * k or not len(up) + len(down):
             return rows
@@ -46,7 +47,8 @@ class SortedLists:
             last = q * np.concatenate([self.values[up, n - depth], self.values[down, depth - 1]])
             lower = worst.sum() + np.bincount(read, (score - worst[:, None]).ravel(), n)
             upper = last.sum() + np.bincount(read, (score - last[:, None]).ravel(), n)
-            rows = np.flatnonzero(upper >= np.partition(lower, n - k)[n - k])
+            lower[own] = -np.inf  # its own rows must not raise the bar for others
+            rows = np.flatnonzero((upper >= np.partition(lower, n - k)[n - k]) & ~own)
             if 2 * len(rows) <= n or self.eighths == 7:
                 break
             self.eighths += 1
@@ -56,8 +58,7 @@ class SortedLists:
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best vectors other than the query's own."""
-        rows = self.candidates(query, k + 1)  # one more, as the query may be in the block
-        rows = rows[self.ids[rows] != query_id]
+        rows = self.candidates(query_id, query, k)
         scores = (self.plain[rows] @ query.astype(np.float64)).astype(np.int64) if self.exact else self.vectors[rows] @ query
         order = np.lexsort((self.ids[rows], -scores))[:k]
         return self.ids[rows[order]], scores[order]
@@ -69,7 +70,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
     Components become ``floor(scale * x)``; the score is their inner product, and ties go to the
     smaller vec_id.  Vectors that are null or hold a null or non-finite component take no part, and
     only vectors of equal length are compared.  A repeated vec_id is a candidate for each of its
-    rows, but never for a query of the same id.
+    rows, but never for a query of the same id.  A repeated query is searched once; if its rows differ,
+    with the smallest vector.
 
     Queries meet the candidates in blocks of bounded size; each block returns its k best."""
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -87,7 +89,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
         ids, q = table["vec_id"].to_numpy(), table["q"].to_numpy()
         v = table["v"].combine_chunks().flatten().to_numpy().reshape(len(ids), size)
         lists = SortedLists(ids[~q], v[~q])
-        found = [(i, *lists.best(i, x, k)) for i, x in zip(ids[q].tolist(), v[q], strict=True)]
+        # all rows of a query meet every block, so each block picks the same one
+        asked = {}
+        for i, x in zip(ids[q].tolist(), v[q], strict=True):
+            if i not in asked or x.tolist() < asked[i].tolist():
+                asked[i] = x
+        found = [(i, *lists.best(i, x, k)) for i, x in asked.items()]
         join = lambda parts: np.concatenate([np.empty(0, np.int64), *parts])
         return pa.table({"query_id": join([np.full(len(i), query) for query, i, _ in found]),
                          "vec_id": join([i for _, i, _ in found]), "score": join([s for _, _, s in found])})
