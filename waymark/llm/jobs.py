@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.llm import bpe, labelled, language, line_rules, mixing, ngram_join, quality, token_files, toxicity, vector_search
+from waymark.llm import bpe, labelled, language, line_rules, mixing, ngram_join, quality, simhash, token_files, toxicity, vector_search
 from waymark.llm.words import read_documents, word_count
 from waymark.session import work_path
 
@@ -37,6 +37,12 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.near_duplicates(read_documents(spark, folder))
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, in hexadecimal, and the group that differs in at most three bits a step."""
+    found = simhash.near_duplicates(read_documents(spark, folder))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     sized = read_documents(spark, folder).select("doc_id", "source", word_count(F.col("text")).alias("size"))
