@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waymark import schema as S
 from waymark.functions.names import ASCII_ONLY
@@ -52,3 +53,10 @@ def test_no_trips(spark, tmp_path):
 def test_keys_with_few_values_are_exact(spark):
     tags = spark.range(6000).select((F.col("id") % 60).cast("string").alias("k"), F.concat(F.lit("v"), (F.col("id") / 60).cast("int")).alias("v"))
     assert {r.n_values_est for r in approx_distinct_values(tags).collect()} == {100.0}
+
+
+def test_trip_csv_keeps_empty_text_and_null_apart(spark, tmp_path):
+    trips = spark.createDataFrame([tuple("" if f.dataType == T.StringType() and i % 2 else None for i, f in enumerate(S.TRIPS.fields)),
+                                   (None,) * len(S.TRIPS.fields)], S.TRIPS)
+    write_trips_csv(trips, str(tmp_path / "csv"))
+    assert sorted(map(str, read_trips_csv(spark, str(tmp_path / "csv")).collect())) == sorted(map(str, trips.collect()))

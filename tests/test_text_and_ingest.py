@@ -66,8 +66,15 @@ def test_edge_tokens(spark):
     assert {r.is_match: r.n_tokens for r in text.token_tally(df).collect()} == {False: 7}
 
 
-OPEN = re.compile(r"^\s*<(node|way|relation)(?=[\s/>])")
-DOC = re.compile(r"^\s*(<\?xml|<!--|<!DOCTYPE|</?osm[\s>]|<bounds[\s/>])")
+def opened(line):
+    """Kind of the element that a line opens, if any."""
+    name = re.split(r"[\s/>]", line.strip() + " ")[0]
+    return name[1:] if name in ("<node", "<way", "<relation") else None
+
+
+def outside(line):
+    """Whether a line belongs to the document and not to an element."""
+    return line.strip().startswith(("<?", "<!", "<osm", "</osm", "<bounds"))
 
 
 def brute_ingest(rows):
@@ -80,11 +87,11 @@ def brute_ingest(rows):
         ls.sort(key=lambda r: r["line_no"])
         elems, cur = [], None
         for r in ls:
-            m = OPEN.match(r["line"])
-            if m:
-                cur = [r["line_no"], m.group(1), [r["line"]]]
+            kind = opened(r["line"])
+            if kind:
+                cur = [r["line_no"], kind, [r["line"]]]
                 elems.append(cur)
-            elif cur is not None and not DOC.match(r["line"]):
+            elif cur is not None and not outside(r["line"]):
                 cur[2].append(r["line"])
         for line_no, kind, text_lines in elems:
             def integer(x):
@@ -122,7 +129,7 @@ def test_ingest_matches_brute_force(spark, data, block):
     got_rej = sorted(tuple(r) for r in ingest.rejected_osm_records(spark, sf_dir(data), block_lines=block).collect())
     assert got_rej == want_rej
     assert got_acc == want_acc
-    opening = sum(1 for r in rows if OPEN.match(r["line"]))
+    opening = sum(1 for r in rows if opened(r["line"]))
     assert len(got_acc) + len(got_rej) == opening
 
 
@@ -179,6 +186,18 @@ def test_ingest_malformed_and_raw_text_reader(spark):
     assert acc[("node", 1)].lat == 59.9
 
 
+@pytest.mark.parametrize("block", [1, 100])
+def test_values_and_comments(spark, block):
+    """Values keep every character, also across lines; comments that end on their line hold nothing."""
+    lines = ["<osm> <!-- an <osm> file -->", '<node id="1"><tag k="a" v="A --> B"/><tag k="b" v="two', 'lines"/></node><!-- <node id="2"/> --><node id="3"/>',
+             '<!-- <way id="4"/> -->', '<way id="5"> <!-- no <nd ref="1"/> --><nd ref="3"/>', "</way></osm>"]
+    table = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines, 1)], S.XML_LINES)
+    found = {r.id: r for r in ingest.ingest_osm_xml(spark, "", lines=table, block_lines=block).collect()}
+    assert sorted(found) == [1, 3, 5] and found[5].node_refs == [3]
+    # a line break inside an attribute is read as a space
+    assert [(t.k, t.v.replace("\n", " ")) for t in found[1].tags] == [("a", "A --> B"), ("b", "two lines")]
+
+
 def test_ingest_empty_document(spark):
     df = spark.createDataFrame([("e", 1, "<osm/>")], S.XML_LINES)
     assert ingest.ingest_osm_xml(spark, "", lines=df).count() == 0

@@ -6,7 +6,8 @@ order.  Lines are first cut before every tag that opens an element (``<node``, `
 comments), wherever it stands.  An element is its opening piece and every following piece up
 to the next opening one, minus those of the document.  Each element's text is parsed on its
 own with ``from_xml``, so a malformed element is rejected alone and never swallows its
-neighbours.  Comments are expected to end on the line on which they begin.
+neighbours.  A comment that ends on its line is left out with all it holds; elements inside a
+comment of several lines are read like any other.
 
 The job is splittable and shuffles the lines once:
 
@@ -31,8 +32,8 @@ from pyspark.sql import types as T
 from waymark.operators.joins import join_checked
 
 OPENING = r"^\s*<(node|way|relation)(?=[\s/>]|\z)"
-CUT = r"(?=<(?:node|way|relation)(?:[\s/>]|\z))|(?=<(?:\?xml|!--|!DOCTYPE|/?osm[\s>]|bounds[\s/>]))|(?<=-->|</osm>)"
-PIECES = 1 << 24  # at most so many pieces of a line; places order them
+COMMENT = r"<!--.*?-->"
+CUT = r"(?=<(?:node|way|relation)(?:[\s/>]|\z))|(?=<(?:\?xml|!--|!DOCTYPE|/?osm[\s>]|bounds[\s/>]))|(?<=</osm>)"
 DOCUMENT_LINE = r"^\s*(<\?xml|<!--|<!DOCTYPE|</?osm[\s>]|<bounds[\s/>])"
 BLOCK_LINES = 1 << 16
 
@@ -61,15 +62,17 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
 
 
 def _joined_text(pieces: Column) -> Column:
-    """Concatenate an array of struct(first, text) in ``first`` order with newlines."""
-    return F.concat_ws("\n", F.transform(F.array_sort(pieces), lambda p: p["text"]))
+    """Concatenate an array of struct(place, text) in order.  A line break comes before each piece that
+    begins a line, and nowhere else: a value that was cut keeps its characters."""
+    return F.concat_ws("", F.transform(F.array_sort(pieces), lambda p: F.when(p["place"]["piece"] == 0, F.concat(F.lit("\n"), p["text"]))
+                                       .otherwise(p["text"])))
 
 
 def assemble_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """One row per element opening line: file_name, line_no, element_type, text."""
     marked = (lines.select("file_name", F.floor(F.col("line_no") / F.lit(block_lines)).cast("bigint").alias("block"),
-                           "line_no", F.posexplode(F.split("line", CUT, -1)).alias("piece", "line"))
-              .withColumn("place", F.col("line_no") * PIECES + F.col("piece")).drop("line_no", "piece")
+                           "line_no", F.posexplode(F.split(F.regexp_replace("line", COMMENT, ""), CUT, -1)).alias("piece", "line"))
+              .withColumn("place", F.struct("line_no", "piece")).drop("line_no", "piece")
               .withColumn("kind", F.regexp_extract("line", OPENING, 1))
               .withColumn("opening", F.when(F.col("kind") != "", F.col("place"))))
 
@@ -99,23 +102,17 @@ def assemble_elements(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
                     & (F.col("opening").isNotNull() | ~F.col("line").rlike(DOCUMENT_LINE))))
 
     pieces = (owned.groupBy("file_name", "block", "owner")
-              .agg(F.min("place").alias("first"),
-                   F.array_sort(F.collect_list(F.struct("place", "line"))).alias("ls"),
-                   F.max(F.when(F.col("opening").isNotNull(), F.col("kind"))).alias("kind"),
+              .agg(F.collect_list(F.struct("place", F.col("line").alias("text"))).alias("parts"),
+                   F.max(F.when(F.col("opening").isNotNull(), F.col("kind"))).alias("element_type"),
                    F.first("last_open").alias("last_open"), F.first("runs_on").alias("runs_on"))
-              .withColumn("text", F.concat_ws("\n", F.transform("ls", lambda x: x["line"])))
-              .withColumn("partial", (F.floor(F.col("owner") / F.lit(PIECES * block_lines)) != F.col("block"))
+              .withColumn("partial", (F.floor(F.col("owner.line_no") / F.lit(block_lines)) != F.col("block"))
                           | ((F.col("owner") == F.col("last_open")) & F.col("runs_on")))
-              .select("file_name", "owner", "first", "kind", "text", "partial"))
+              .select("file_name", "owner", "element_type", "parts", "partial"))
 
-    whole = pieces.where(~F.col("partial")).select(
-        "file_name", F.floor(F.col("owner") / PIECES).cast("bigint").alias("line_no"), F.col("kind").alias("element_type"), "text")
     merged = (pieces.where(F.col("partial")).groupBy("file_name", "owner")
-              .agg(F.max("kind").alias("element_type"),
-                   F.collect_list(F.struct("first", "text")).alias("parts"))
-              .select("file_name", F.floor(F.col("owner") / PIECES).cast("bigint").alias("line_no"), "element_type",
-                      _joined_text(F.col("parts")).alias("text")))
-    return whole.unionByName(merged)
+              .agg(F.max("element_type").alias("element_type"), F.flatten(F.collect_list("parts")).alias("parts")))
+    elements = pieces.where(~F.col("partial")).drop("partial").unionByName(merged)
+    return elements.select("file_name", F.col("owner.line_no").alias("line_no"), "element_type", _joined_text(F.col("parts")).alias("text"))
 
 
 def parse_elements(elements: DataFrame) -> DataFrame:
