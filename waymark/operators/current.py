@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waymark import schema as S
-from waymark.operators.joins import MAX_BROADCAST_ROWS, bounded
+from waymark.operators.joins import MAX_BROADCAST_ROWS, bounded, join_checked
 from waymark.sources.tables import Extract
 
 KINDS = ("node", "way", "relation")
@@ -66,6 +66,14 @@ def current_nodes(extract: Extract, columns: Sequence[str] | None = None) -> Dat
     return current_versions(extract.nodes, "node_id", columns)
 
 
+def positions(extract: Extract, nodes: DataFrame) -> DataFrame:
+    """Current ``lat`` and ``lon`` of the given nodes (distinct ``node_id``, other columns are kept); nodes that are
+    missing or lie nowhere have no row."""
+    rows = join_checked(extract.nodes.select("node_id", "version", "ts", "lat", "lon"), nodes, "node_id")
+    kept = [c for c in nodes.columns if c != "node_id"]
+    return current_versions(rows, "node_id", ["lat", "lon", *kept]).where("lat is not null and lon is not null")
+
+
 def current_ways(extract: Extract, columns: Sequence[str] | None = None) -> DataFrame:
     return current_versions(extract.ways, "way_id", columns)
 
