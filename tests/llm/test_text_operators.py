@@ -210,7 +210,7 @@ def test_automaton_finds_longest_matches():
 def test_languages(spark, odd_docs, no_docs):
     samples = {"en": "the quick brown fox jumps over the lazy dog and then the other thing that they thought of " * 3,
                "de": "der schnelle braune fuchs springt über den faulen hund und dann noch etwas anderes das sie dachten " * 3}
-    docs = spark.createDataFrame([(1, "Then they thought of the fox."), (2, "Und dann springt der Hund!"), (3, "12 + 34"), (4, None)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "Then they thought of the fox."), (2, "Und dann springt der Hund!"), (3, "12 + 34 ² ½"), (4, None)], "doc_id long, text string")
     found = {r.doc_id: r for r in language.identify(docs, samples).collect()}
     assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["en", "de", "und", "und"]
     assert all(0 <= r.score <= 1 for r in found.values())

@@ -7,7 +7,6 @@ the fewest.  The automata are tables, so a task parses thousands of text segment
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from waymark.llm.units import portions
+from waymark.operators.joins import join_checked
 
-LETTER = re.compile(r"[^\W\d_]")
 PAD, GAP, OTHER, FIRST = 0, 1, 2, 3  # codes; letters of the alphabet follow
 SEGMENT = 256
 UNKNOWN = "und"
@@ -107,17 +106,22 @@ class Parser:
 
 
 def language_samples(docs: DataFrame, per_language: int = 300, chars: int = 40_000) -> dict[str, str]:
-    """Up to ``chars`` characters of text of each non-null ``lang``, from at most ``per_language``
-    documents chosen by hash; all that is ever learned from."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    part = F.substring("text", 1, max(1, 4 * chars // per_language)).alias("text")
-    # Spark keeps the first rows of each language in every task before it shuffles
-    rows = (docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "doc_id", part)
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).collect())
+    """Whole texts of each non-null ``lang``, of documents in the order of a hash until they hold ``chars``
+    characters or are ``per_language`` documents; all that is ever learned from."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    # of many documents only a share is sorted, in which four times as many as needed are expected
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
+    share = F.lit(4.0 * per_language) / F.col("documents") * (1 << 30)
+    some = join_checked(known.select("lang", "doc_id", "text", place.alias("place")), counts, "lang").where(F.col("place") < share)
+    order = Window.partitionBy("lang").orderBy("place", "doc_id", "text")
+    length = F.sum(F.char_length("text")).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = (some.withColumns({"row": F.row_number().over(order), "before": F.coalesce(length, F.lit(0))})
+            .where((F.col("row") <= per_language) & (F.col("before") < chars)).select("lang", "row", "text").collect())
     samples: dict[str, list[str]] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r.place)):
+    for row in sorted(rows, key=lambda r: (r.lang, r.row)):
         samples.setdefault(row.lang, []).append(row.text)
-    return {name: "\n".join(texts)[:chars] for name, texts in samples.items()}
+    return {name: "\n".join(texts) for name, texts in samples.items()}
 
 
 def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
@@ -133,7 +137,7 @@ def identify(docs: DataFrame, samples: dict[str, str]) -> DataFrame:
         for whole in batches:
             for batch in portions(whole):
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                known = np.array([bool(parser.tables and LETTER.search(t)) for t in texts], bool)
+                known = np.array([bool(parser.tables) and any(map(str.isalpha, t)) for t in texts], bool)
                 names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
                 if known.any():
                     costs = parser.costs([t for t, k in zip(texts, known, strict=True) if k])

@@ -70,41 +70,45 @@ def library_encoder(tokenizer_json: str) -> PartEncoder:
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
     """doc_id and ``ids`` (unsigned 32-bit little-endian) of every whole text, closed by ``end_id``;
-    null text is empty.
+    null text is empty.  Some rows hold ``counts``: the ids of the rows up to there, then how often each occurs.
 
     ``tokenizer_json`` is the content of a byte-level tokenizer's file."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary: a fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = library_encoder(shared.value)
-        for batch in (portion for batch in batches for portion in portions(batch)):
-            ids = [np.append(x, end_id).astype("<u4").tobytes() for x in encode(t.as_py() or "" for t in batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+        for batch in (portion for batch in batches for portion in portions(batch, 4_000_000)):
+            ids = [np.append(x, end_id).astype("<u4") for x in encode(t.as_py() or "" for t in batch.column(1))]
+            total = np.bincount(np.concatenate(ids))
+            used = np.flatnonzero(total)
+            counts = [None] * (len(ids) - 1) + [np.concatenate([used, total[used]]).astype("<u4").tobytes()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in ids], pa.binary()), pa.array(counts, pa.binary())],
+                                             names=["doc_id", "ids", "counts"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary")
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(run, "doc_id bigint, ids binary, counts binary")
 
 
-def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, count) of a task's documents."""
+def sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, count) of all ``counts`` of a task."""
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column(0):
-            found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        for counts in batch.column(0):
+            used, found = np.frombuffer(counts.as_buffer(), "<u4").reshape(2, -1)
+            total = np.pad(total, (0, max(0, int(used[-1]) + 1 - len(total))))
+            total[used] += found
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "count"])
 
 
 def write_token_files(tokens: DataFrame, path: str) -> None:
-    """Write (doc_id, ids) in ascending doc_id order, null first, as a file set below ``path``."""
+    """Write the rows of ``tokenize`` in ascending doc_id order, null first, as a file set below ``path``."""
     spark = tokens.sparkSession
     saved = work_path(spark, "tokens")
-    tokens.write.option("compression", "zstd").parquet(saved)  # ids are counted, then coded: tokenize once
+    tokens.write.option("compression", "zstd").parquet(saved)  # the counts come first, then the code: tokenize once
     tokens = spark.read.parquet(saved)
 
     # one row per id of the vocabulary
-    counts = (tokens.select("ids").mapInArrow(count_ids, "id bigint, count bigint")
+    counts = (tokens.select("counts").where("counts is not null").mapInArrow(sum_counts, "id bigint, count bigint")
               .groupBy("id").agg(F.sum("count").alias("count")).toPandas().sort_values("id"))
     symbols = counts["id"].to_numpy(np.int64)
     lengths = code_lengths(counts["count"].to_numpy(np.int64), max(16, len(symbols).bit_length()))
@@ -128,7 +132,7 @@ def write_token_files(tokens: DataFrame, path: str) -> None:
                  pa.array([c for _, c in coded], pa.list_(pa.int32())), pa.array([b for b, _ in coded], pa.binary())],
                 names=["part", "doc_id", "n", "checkpoints", "bits"])
 
-    coded = tokens.mapInArrow(code_docs, "part int, doc_id bigint, n int, checkpoints array<int>, bits binary")
+    coded = tokens.select("doc_id", "ids").mapInArrow(code_docs, "part int, doc_id bigint, n int, checkpoints array<int>, bits binary")
     (coded.repartition(n_parts, "part").sortWithinPartitions("part", F.col("doc_id").asc_nulls_first(), "n", "bits")
      .mapInArrow(pack, BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks"))
 

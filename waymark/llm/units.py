@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 CUT = re.compile(r"(?<=\S)(?= \S)")  # a single space between visible characters
 
 
-def portions(batch: pa.RecordBatch, most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def portions(batch: pa.RecordBatch, most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut a batch of (doc_id, text) where its texts exceed ``most_bytes``, so that a worker's memory
     depends on the longest text and not on the batch.  A longer text is a portion of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 1_024
+TOGETHER = 64  # queries whose bounds are worked out at once
 
 
 class SortedLists:
@@ -23,45 +24,53 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32).copy()
-        self.values = np.take_along_axis(vectors.T, self.order, axis=1).astype(np.float64)
         # bounds are sums of doubles, which are exact for whole numbers up to 2^53
         self.plain = vectors.astype(np.float64)
-        self.eighths = 1  # part of each list that was enough for the last query
+        self.lists = np.sort(self.plain, axis=0)
         self.exact = float(np.abs(vectors).max(initial=0)) ** 2 * max(1, vectors.shape[1]) < 2 ** 52
+        self.read(1)  # part of each list that was enough for the last queries
 
-    def candidates(self, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows of other vectors that can be among the k best."""
+    def read(self, eighths: int) -> None:
+        """Read so many eighths of each list from either end, and fill in what is unread: with the last value read,
+        which it cannot beat, and with the other end of the list, which it cannot fall short of."""
+        self.eighths = eighths
+        if len(self.ids):
+            depth = max(1, len(self.ids) * eighths // 8)
+            high, low = self.lists[-depth], self.lists[depth - 1]
+            self.most = np.maximum(self.plain, high).T, np.minimum(self.plain, low).T
+            self.least = (np.where(self.plain >= high, self.plain, self.lists[0]).T, np.where(self.plain <= low, self.plain, self.lists[-1]).T)
+
+    def candidates(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query, which other vectors can be among the k best."""
         n = len(self.ids)
-        own = self.ids == query_id
-        rows = np.flatnonzero(~own)
-        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        if not self.exact or n <= 4 * k or not len(up) + len(down):
-            return rows
-        q = np.concatenate([query[up], query[down]]).astype(np.float64)
-        worst = q * np.concatenate([self.values[up, 0], self.values[down, -1]])
+        others = self.ids != query_ids[:, None]
+        if not self.exact or n <= 4 * k:
+            return others
+        # lists are read from the end that raises the score
+        up, down = np.maximum(queries, 0).astype(np.float64), np.minimum(queries, 0).astype(np.float64)
         while True:
-            depth = max(1, n * self.eighths // 8)
-            read = np.concatenate([self.order[up, n - depth:], self.order[down, :depth]]).ravel()
-            score = q[:, None] * np.concatenate([self.values[up, n - depth:], self.values[down, :depth]])
-            last = q * np.concatenate([self.values[up, n - depth], self.values[down, depth - 1]])
-            lower = worst.sum() + np.bincount(read, (score - worst[:, None]).ravel(), n)
-            upper = last.sum() + np.bincount(read, (score - last[:, None]).ravel(), n)
-            lower[own] = -np.inf  # its own rows must not raise the bar for others
-            rows = np.flatnonzero((upper >= np.partition(lower, n - k)[n - k]) & ~own)
-            if 2 * len(rows) <= n or self.eighths == 7:
+            lower = np.where(others, up @ self.least[0] + down @ self.least[1], -np.inf)  # own rows must not raise the bar
+            found = (up @ self.most[0] + down @ self.most[1] >= np.partition(lower, n - k, axis=1)[:, n - k, None]) & others
+            share = found.mean()
+            if share <= 0.5 or self.eighths == 7:
                 break
-            self.eighths += 1
-        if 16 * len(rows) <= n and self.eighths > 1:
-            self.eighths -= 1
-        return rows
+            self.read(self.eighths + 1)
+        if share <= 1 / 16 and self.eighths > 1:
+            self.read(self.eighths - 1)
+        return found
 
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best vectors other than the query's own."""
-        rows = self.candidates(query_id, query, k)
-        scores = (self.plain[rows] @ query.astype(np.float64)).astype(np.int64) if self.exact else self.vectors[rows] @ query
-        order = np.lexsort((self.ids[rows], -scores))[:k]
-        return self.ids[rows[order]], scores[order]
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and scores of the k best vectors other than its own."""
+        found = []
+        for query, rows in zip(queries, self.candidates(query_ids, queries, k), strict=True):
+            rows = np.flatnonzero(rows)
+            scores = (self.plain[rows] @ query.astype(np.float64)).astype(np.int64) if self.exact else self.vectors[rows] @ query
+            if len(rows) > k:  # ties at the k-th score stay in until ids decide
+                kept = scores >= np.partition(scores, len(rows) - k)[len(rows) - k]
+                rows, scores = rows[kept], scores[kept]
+            order = np.lexsort((self.ids[rows], -scores))[:k]
+            found.append((self.ids[rows[order]], scores[order]))
+        return found
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) -> DataFrame:
@@ -94,7 +103,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
         for i, x in zip(ids[q].tolist(), v[q], strict=True):
             if i not in asked or x.tolist() < asked[i].tolist():
                 asked[i] = x
-        found = [(i, *lists.best(i, x, k)) for i, x in asked.items()]
+        keys, queries = np.array(list(asked), np.int64), np.array(list(asked.values()), np.int64).reshape(-1, size)
+        found = [(i, *best) for start in range(0, len(keys), TOGETHER) for i, best in zip(
+            keys[start:start + TOGETHER].tolist(), lists.best(keys[start:start + TOGETHER], queries[start:start + TOGETHER], k), strict=True)]
         join = lambda parts: np.concatenate([np.empty(0, np.int64), *parts])
         return pa.table({"query_id": join([np.full(len(i), query) for query, i, _ in found]),
                          "vec_id": join([i for _, i, _ in found]), "score": join([s for _, _, s in found])})
