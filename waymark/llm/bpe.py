@@ -119,7 +119,7 @@ def part_encoder(vocabulary: tuple[tuple[bytes, int], ...], pattern: str) -> Par
         ends = np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))
         return rows.take(coded), np.diff(np.append(0, np.cumsum(rows.sizes[coded]))[ends], prepend=0)
 
-    return PartEncoder(encode)
+    return PartEncoder(encode, max_parts=200_000)
 
 
 Batches = Iterator[pa.RecordBatch]

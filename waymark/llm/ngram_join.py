@@ -57,7 +57,7 @@ class CountTree:
     def __init__(self, sets: list[np.ndarray]) -> None:
         self.sizes = np.array([len(s) for s in sets])
         groups = 1 << int(np.clip(2 * np.median(self.sizes), 16, 2048)).bit_length()
-        groups = min(groups, 1 << max(4, (32_000_000 // len(sets)).bit_length() - 1))
+        groups = min(groups, 1 << max(4, (16_000_000 // len(sets)).bit_length() - 1))
         self.points = np.zeros((len(sets), groups), np.uint16)
         for point, s in zip(self.points, sets, strict=True):
             point += np.minimum(np.bincount((s & np.uint64(groups - 1)).astype(np.int64), minlength=groups), 65535).astype(np.uint16)

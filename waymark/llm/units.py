@@ -28,6 +28,7 @@ def portions(batch: pa.RecordBatch, most_bytes: int = 1_000_000) -> Iterator[pa.
         end = max(start + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # a worker process lives on after its task
 
 
 def parts(text: str) -> list[str]:
