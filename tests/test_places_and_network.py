@@ -157,6 +157,56 @@ def test_road_distance(spark, town, block_nodes):
         assert r.station_id == station and r.distance_m == (distance and pytest.approx(distance, abs=0.01))
 
 
+def inside(at, lines):
+    """Even-odd rule with a line to the east."""
+    y, x = at
+    return sum((a[0] > y) != (b[0] > y) and x < a[1] + (y - a[0]) * (b[1] - a[1]) / (b[0] - a[0]) for a, b in lines) % 2 == 1
+
+
+def areas_around(town, points):
+    """Areas around each point, one by one."""
+    keys = lambda tags: {k for k, _ in tags}
+    refs = {i: r for i, r, _ in town.ways}
+    areas = [("way", i, [i]) for i, _, tags in town.ways if keys(tags) & {"landuse", "boundary"}]
+    areas += [("relation", i, list({m["ref"] for m in members or [] if m["type"] == "way"})) for i, members, tags in town.relations
+              if keys(tags) & {"landuse", "boundary"} and {("type", "multipolygon"), ("type", "boundary")} & set(tags)]
+    found = set()
+    for kind, i, ways in areas:
+        if any(not refs.get(w) or any(x not in town.at for x in refs[w]) for w in ways):
+            continue
+        ends = [x for w in ways for x in (refs[w][0], refs[w][-1])]
+        if all(ends.count(x) % 2 == 0 for x in ends):
+            lines = [(town.at[a], town.at[b]) for w in ways for a, b in zip(refs[w], refs[w][1:], strict=False)]
+            found |= {(p, kind, i) for p, *at in points if inside(at, lines)}
+    return found
+
+
+def test_stations_per_area(spark, town):
+    """The stations, and made-up points next to the corners of all areas."""
+    points = [(i, lat, lon) for i, _, lat, lon in town.stations]
+    corners = [town.at[x] for _, refs, tags in town.ways if {k for k, _ in tags} & {"landuse", "boundary"} for x in refs or [] if x in town.at]
+    points += [(10_000_000 + i, lat + 1e-4, lon + 1e-5) for i, (lat, lon) in enumerate(corners)]
+    frame = spark.createDataFrame(points, "station_id long, lat double, lon double")
+    found = places.stations_per_area(spark, town.folder, stations=frame).collect()
+    assert len(found) == len(set(found)) > 0 and set(map(tuple, found)) == areas_around(town, points)
+
+
+def test_split_outline_with_hole(spark):
+    """A made-up relation: two ways around it, one around a hole; another one has a gap."""
+    from waymark import schema as S
+    from waymark.sources.tables import Extract
+
+    corners = [(0, 0), (0, 4), (4, 4), (4, 0), (1, 1), (1, 2), (2, 2), (2, 1)]
+    row = lambda schema, **values: tuple(values.get(f.name) for f in schema.fields)
+    tags = [("type", "multipolygon"), ("landuse", "forest")]
+    nodes = [row(S.NODES, node_id=i, version=1, lat=float(a), lon=float(b)) for i, (a, b) in enumerate(corners)]
+    ways = [row(S.WAYS, way_id=i, version=1, node_refs=refs) for i, refs in ((1, [0, 1, 2]), (2, [0, 3, 2]), (3, [4, 5, 6, 7, 4]))]
+    relations = [row(S.RELATIONS, relation_id=i, version=1, tags=tags, members=[("way", w, "") for w in members]) for i, members in ((1, [1, 2, 3, 3]), (2, [1, 3]), (3, [1, 2, 9]))]
+    made = Extract(spark.createDataFrame(nodes, S.NODES), spark.createDataFrame(ways, S.WAYS), spark.createDataFrame(relations, S.RELATIONS))
+    stations = spark.createDataFrame([(1, 3.0, 3.0), (2, 1.5, 1.5), (3, 5.0, 3.0)], "station_id long, lat double, lon double")
+    assert [tuple(r) for r in places.stations_per_area(spark, "", extract=made, stations=stations).collect()] == [(1, "relation", 1)]
+
+
 def test_empty_map(spark, town):
     from waymark.sources.tables import Extract, read_extract
 
@@ -166,3 +216,4 @@ def test_empty_map(spark, town):
     assert found.where("street is null and distance_m is null").count() == len(town.stations)
     assert network.road_distance_to_station(spark, town.folder, extract=none).count() == 0
     assert places.unmatched_street_addresses(spark, town.folder, extract=none).count() == 0
+    assert places.stations_per_area(spark, town.folder, extract=none).count() == 0

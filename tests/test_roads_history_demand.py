@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck_for, duck_rows, sf_dir, spark_rows
 from waymark.plans import demand, history, roads
@@ -46,3 +49,35 @@ def test_forecast_without_trips(spark):
     trips = spark.read.parquet(f"{folder}/bike_trips.parquet").limit(0)
     assert demand.station_demand_forecast(spark, folder, trips=trips).count() == 0
     assert demand.station_bike_needs(spark, folder, trips=trips).count() == 0
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_station_names_at_trip_time(spark, data):
+    """Some trips are moved back to times when the map was still being drawn."""
+    con = duck_for(sf_dir(data))
+    versions = defaultdict(list)
+    for kind in ("node", "way", "relation"):
+        for i, version, ts, tags in con.execute(f"SELECT {kind}_id, version, ts, tags FROM osm_{kind}s WHERE ts IS NOT NULL").fetchall():
+            versions[kind, i].append((ts.replace(tzinfo=None), version is not None, version or 0, {t["v"] for t in tags or []}))
+    carriers = defaultdict(set)
+    for element, rows in versions.items():
+        for *_, values in rows:
+            for v in values:
+                carriers[v].add(element)
+    folder = sf_dir(data)
+    trips = spark.read.parquet(f"{folder}/bike_trips.parquet")
+    moved = trips.withColumn("started_at", F.expr("started_at - make_interval(pmod(hash(started_at), 15))"))
+    changes = sorted(r[0] for e in list(versions)[::50] for r in versions[e])[:40]  # at the very moment of an edit
+    named = trips.select("start_station_name").distinct().limit(20).crossJoin(spark.createDataFrame([(t,) for t in changes], "at timestamp"))
+    moved = moved.unionByName(named.select(F.col("at").alias("started_at"), "start_station_name"), allowMissingColumns=True)
+
+    def known(name, at):
+        for element in carriers.get(name, ()) if name is not None else ():
+            state = max((r[1:3] + r[:1] + r[3:] for r in versions[element] if r[0] <= at), key=lambda r: r[:3], default=None)
+            if state and name in state[3]:
+                return True
+        return False
+
+    found = history.station_names_at_trip_time(spark, folder, trips=moved).collect()
+    assert len(found) == moved.count() and {r.known for r in found} == {True, False}
+    assert all(r.known == known(r.start_station_name, r.started_at) for r in found)

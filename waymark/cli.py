@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--relations", required=True)
     rep.add_argument("--trips", required=True)
     rep.add_argument("--csv-trips", action="store_true", help="trips are CSV files with a header, not Parquet")
+    rep.add_argument("--stations", help="station table; without it, its analyses are left out")
     rep.add_argument("--out", required=True)
     rep.add_argument("--only", nargs="*")
     rep.add_argument("--parallelism", type=int, default=4, help="analyses submitted at once")
@@ -36,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
         from waymark.plans.report import run_report
 
         run_report(spark, args.nodes, args.ways, args.relations, args.trips, args.out, args.only,
-                   args.parallelism, args.csv_trips).show(100, False)
+                   args.parallelism, args.csv_trips, args.stations).show(100, False)
     elif args.command == "ingest":
         from waymark.plans.ingest import load_osm_files, read_ingested
 

@@ -49,9 +49,9 @@ def station_bike_needs(spark: SparkSession, folder: str, trips: DataFrame | None
 
 
 def station_demand_forecast(spark: SparkSession, folder: str, trips: DataFrame | None = None, stations: DataFrame | None = None,
-                            weeks: int = 3, out: str | None = None) -> DataFrame:
-    """Trips started per station and hour of the last seven days (UTC), and their forecast from up to ``weeks``
-    weeks before them: station_id, hour, n_trips, predicted.
+                            weeks: int | None = None, out: str | None = None) -> DataFrame:
+    """Trips started per station and hour of the last seven days (UTC), and their forecast from all trips before
+    them, or those of ``weeks`` weeks: station_id, hour, n_trips, predicted.
 
     The city's mean trips at an hour of a working or weekend day are shared among the stations by their part of
     all trips.  Below ``out`` the job writes ``model`` (station_id, weekend, hour_of_day, rate), ``forecast`` and
@@ -65,7 +65,8 @@ def station_demand_forecast(spark: SparkSession, folder: str, trips: DataFrame |
                         .agg(F.count(F.lit(1)).alias("n")))
     ends = counts.agg(F.min("h").alias("first"), F.max("h").alias("last")).first()
     start = ((ends["last"] or 0) // 24 - 6) * 24  # first hour of the test week
-    first = max(start - weeks * 168, (ends["first"] or 0) // 24 * 24)
+    first = (ends["first"] or 0) // 24 * 24
+    first = first if weeks is None else max(start - weeks * 168, first)
     listed = stations.select("station_id").distinct()
     weekend = lambda h: F.pmod(F.floor(h / 24) + 3, F.lit(7)) >= 5  # day 0 was a Thursday
 

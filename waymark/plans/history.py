@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from waymark import schema as S
 from waymark.operators.current import KINDS
-from waymark.sources.tables import Extract, read_extract
+from waymark.operators.joins import bounded, join_checked
+from waymark.session import work_path
+from waymark.sources.tables import Extract, read_extract, read_trips, trips_path
 
 
 def tag_edit_history(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
@@ -61,3 +63,55 @@ SELECT element_type, id, version, uid, k,
        old_values, new_values
 FROM sides WHERE old_values IS DISTINCT FROM new_values
 """
+
+
+def value_times(extract: Extract, values: DataFrame) -> DataFrame:
+    """When some element of the map carried each of the given tag values: v, ``since`` and ``until`` (null while it
+    still does), in intervals that neither touch nor overlap.
+
+    ``values`` has one column ``v`` of distinct values.  From its timestamp on, a version holds unless a higher one came
+    before it; versions without a timestamp never count.  Only elements that ever carried one of the values are
+    followed through their versions."""
+    spark = extract.nodes.sparkSession
+    rows = None
+    for kind, id_column in S.KIND_ID.items():
+        part = extract.table(kind).where("ts is not null").select(
+            F.lit(kind).alias("element_type"), F.col(id_column).alias("id"), "version", "ts",
+            F.array_distinct(F.coalesce(F.col("tags.v"), F.array())).alias("vs"))
+        rows = part if rows is None else rows.unionByName(part)
+    element = ["element_type", "id"]
+    values, few = bounded(values)
+    values = F.broadcast(values) if few else values
+    ever = rows.select(*element, F.explode("vs").alias("v")).join(values, "v", "left_semi").select(*element).distinct()
+    # copies and versions of the same moment are one row before the window
+    newest = F.max(F.struct(F.col("version").isNotNull().alias("known"), "version", "ts", "vs"))
+    moments = join_checked(rows, ever, element).groupBy(*element, "ts").agg(newest.alias("newest"))
+    so_far = Window.partitionBy(*element).orderBy("ts")
+    states = (moments.withColumns({"vs": F.max("newest").over(so_far)["vs"], "until": F.lead("ts").over(so_far)})
+              .select(F.explode("vs").alias("v"), F.col("ts").alias("since"), "until").join(values, "v", "left_semi"))
+    steps = (states.select("v", F.explode(F.array(F.struct(F.col("since").alias("at"), F.lit(1).alias("step")),
+                                                  F.struct(F.col("until").alias("at"), F.lit(-1).alias("step")))).alias("s"))
+             .where("s.at is not null").groupBy("v", "s.at").agg(F.sum("s.step").alias("step")))
+    path = work_path(spark, "carriers")
+    in_time = Window.partitionBy("v").orderBy("at")
+    steps.withColumn("carriers", F.sum("step").over(in_time)).where("step != 0").write.parquet(path)
+    carried = spark.read.parquet(path).withColumn("before", F.coalesce(F.lag("carriers").over(in_time), F.lit(0)))
+    turns = carried.where("(carriers = 0) != (before = 0)").withColumn("until", F.lead("at").over(in_time))
+    return turns.where("carriers > 0").select("v", F.col("at").alias("since"), "until")
+
+
+def station_names_at_trip_time(spark: SparkSession, folder: str, extract: Extract | None = None,
+                               trips: DataFrame | None = None) -> DataFrame:
+    """Whether the map knew each trip's start station by name when it began: started_at, start_station_id,
+    start_station_name, known.
+
+    A name is known while some element has a tag with exactly this value.  A version counts from its own timestamp
+    on, that moment included.  Trips without a name or a start are not known.  Every trip row has a row."""
+    ex = extract if extract is not None else read_extract(spark, folder)
+    trips = trips if trips is not None else read_trips(spark, trips_path(folder))
+    names = trips.where("start_station_name is not null").select(F.col("start_station_name").alias("v")).distinct()
+    during = ((F.col("start_station_name") == F.col("v")) & (F.col("started_at") >= F.col("since"))
+              & (F.col("until").isNull() | (F.col("started_at") < F.col("until"))))
+    # intervals of one name never overlap, so a trip meets one at most
+    return join_checked(trips.select("started_at", "start_station_id", "start_station_name"), value_times(ex, names), during, "left").select(
+        "started_at", "start_station_id", "start_station_name", F.col("v").isNotNull().alias("known"))

@@ -10,9 +10,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waymark.plans import osm, trips
+from waymark.plans import demand, history, network, osm, places, roads, trips
 from waymark.session import work_path
-from waymark.sources.tables import Extract, read_nodes, read_relations, read_trips, read_ways
+from waymark.sources.tables import Extract, read_nodes, read_relations, read_stations, read_trips, read_ways
 
 ExtractAnalysis = Callable[..., DataFrame]
 
@@ -49,6 +49,10 @@ EXTRACT_ANALYSES: dict[str, ExtractAnalysis] = {
     "dangling_node_refs": osm.dangling_node_refs,
     "highway_length_per_type": osm.highway_length_per_type,
     "road_network_components": osm.road_network_components,
+    "road_graph": roads.road_graph,
+    "multipolygon_check": roads.multipolygon_check,
+    "tag_edit_history": history.tag_edit_history,
+    "unmatched_street_addresses": places.unmatched_street_addresses,
 }
 
 # Analyses that match trips to the extract
@@ -61,6 +65,7 @@ TRIP_ANALYSES: dict[str, ExtractAnalysis] = {
     "matched_station_names": trips.matched_station_names,
     "station_tag_matches_by_key": trips.station_tag_matches_by_key,
     "normalized_station_matches": trips.normalized_station_matches,
+    "station_names_at_trip_time": history.station_names_at_trip_time,
 }
 
 # Analyses of the trips alone
@@ -73,12 +78,26 @@ TRIP_ONLY_ANALYSES: dict[str, ExtractAnalysis] = {
     "route_durations": trips.route_durations,
 }
 
+# Analyses that need the station list, with the trips or with the extract
+STATION_TRIP_ANALYSES: dict[str, ExtractAnalysis] = {
+    "station_name_mismatches": trips.station_name_mismatches,
+    "station_bike_needs": demand.station_bike_needs,
+    "station_demand_forecast": demand.station_demand_forecast,
+}
+STATION_EXTRACT_ANALYSES: dict[str, ExtractAnalysis] = {
+    "nearest_street_to_station": places.nearest_street_to_station,
+    "stations_per_area": places.stations_per_area,
+    "road_distance_to_station": network.road_distance_to_station,
+}
+
 
 def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_files: str, out: str,
-               only: Sequence[str] | None = None, parallelism: int = 4, csv_trips: bool = False) -> DataFrame:
+               only: Sequence[str] | None = None, parallelism: int = 4, csv_trips: bool = False,
+               stations: str | None = None) -> DataFrame:
     """Write each analysis to ``out/<name>``; return (analysis, path, n_rows).
 
-    Trips are a Parquet table, or with ``csv_trips`` exported CSV files, which are loaded once.
+    Trips are a Parquet table, or with ``csv_trips`` exported CSV files, which are loaded once.  Analyses of the
+    ``stations`` table are left out when it is not given.
 
     The analyses are independent, so up to ``parallelism`` of them are submitted at
     once from separate threads; Spark schedules their jobs side by side, which keeps
@@ -87,6 +106,9 @@ def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_
     extract = Extract(read_nodes(spark, nodes), read_ways(spark, ways), read_relations(spark, relations))
     trip_rows = trips.load_bike_trips(spark, trip_files) if csv_trips else read_trips(spark, trip_files)
     analyses = {**EXTRACT_ANALYSES, **TRIP_ANALYSES, **TRIP_ONLY_ANALYSES}
+    if stations:
+        listed = read_stations(spark, stations)
+        analyses |= {**STATION_TRIP_ANALYSES, **STATION_EXTRACT_ANALYSES}
     chosen = [(name, fn) for name, fn in analyses.items() if only is None or name in only]
 
     def run_one(item: tuple[str, ExtractAnalysis]) -> tuple[str, str, int]:
@@ -96,6 +118,10 @@ def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_
             result = fn(spark, "", trips=trip_rows, extract=extract)
         elif name in TRIP_ONLY_ANALYSES:
             result = fn(spark, "", trips=trip_rows)
+        elif name in STATION_TRIP_ANALYSES:
+            result = fn(spark, "", trips=trip_rows, stations=listed)
+        elif name in STATION_EXTRACT_ANALYSES:
+            result = fn(spark, "", extract=extract, stations=listed)
         else:
             result = fn(spark, "", extract=extract)
         result.write.parquet(path)
@@ -112,5 +138,6 @@ def osm_extract_report(spark: SparkSession, folder: str, out: str | None = None)
         return os.path.join(folder, f"{name}.parquet")
 
     target = out or work_path(spark, "report")
-    return run_report(spark, p("osm_nodes"), p("osm_ways"), p("osm_relations"), p("bike_trips"), target).select(
+    return run_report(spark, p("osm_nodes"), p("osm_ways"), p("osm_relations"), p("bike_trips"), target,
+                      stations=p("bike_stations")).select(
         "analysis", F.col("n_rows"))
