@@ -81,3 +81,45 @@ def test_station_names_at_trip_time(spark, data):
     found = history.station_names_at_trip_time(spark, folder, trips=moved).collect()
     assert len(found) == moved.count() and {r.known for r in found} == {True, False}
     assert all(r.known == known(r.start_station_name, r.started_at) for r in found)
+
+
+@pytest.mark.parametrize("data,since", [("sf0.01", "2026-01-01T00:00:00Z"), ("odd", "2019-01-01T00:00:00Z")])
+def test_updated_components_equal_a_full_run(spark, data, since, tmp_path):
+    rows = duck_for(sf_dir(data)).execute("SELECT way_id, version, ts, node_refs, tags FROM osm_ways").fetchall()
+
+    def components(rows):
+        current = {}
+        for way, version, ts, refs, tags in rows:
+            key = (version is not None, version or 0, ts is not None, str(ts))
+            if way not in current or key > current[way][0]:
+                current[way] = (key, refs or [], tags or [])
+        group, at = {}, defaultdict(list)
+        for way, (_, refs, tags) in sorted(current.items()):
+            if any(t["k"] == "highway" for t in tags):
+                group[way] = way
+                for node in refs:
+                    at[node].append(way)
+        for ways in (w for node, w in at.items() if node is not None):
+            for way in ways[1:]:
+                low, high = sorted((group[ways[0]], group[way]))
+                if low != high:
+                    group = {w: low if g == high else g for w, g in group.items()}
+        return group
+
+    old = components([r for r in rows if r[2] is None or str(r[2]) < since[:10]])
+    new = components(rows)
+    assert old != new
+    found = roads.updated_road_components(spark, sf_dir(data), since=since, out=str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, found)) == [(w, old.get(w), new.get(w)) for w in sorted(old | new)]
+
+
+def test_components_split_join_and_stay(spark):
+    """Made-up roads: an edit cuts a chain, another one joins two, and edits may be applied twice."""
+    frame = lambda rows: spark.createDataFrame(rows, "way_id long, node_refs array<long>")
+    before = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (4, 4), (5, 5), (6, 6), (7, 6)], "way_id long, component_id long")
+    now = frame([(1, [1, 2]), (3, [3, 4]), (4, [10, 11]), (5, [12, 13]), (6, [20, 21]), (7, [21, 22]), (8, [11, 12]), (9, [None])])  # 2 is gone
+    edited = spark.createDataFrame([(2,), (8,), (9,)], "way_id long")
+    after = roads.update_components(before, now, edited)
+    wanted = [(1, 1), (3, 3), (4, 4), (5, 4), (6, 6), (7, 6), (8, 4), (9, 9)]
+    assert sorted(map(tuple, after.collect())) == wanted
+    assert sorted(map(tuple, roads.update_components(after, now, edited).collect())) == wanted

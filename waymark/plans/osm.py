@@ -25,7 +25,7 @@ from waymark.functions.tags import has_key, has_tag, has_tag_in, key_count, tag_
 from waymark.functions.ways import node_count
 from waymark.operators import current as C
 from waymark.operators import tags as TG
-from waymark.operators.joins import MAX_BROADCAST_ROWS, bounded
+from waymark.operators.joins import MAX_BROADCAST_ROWS, bounded, join_checked
 from waymark.operators.ranking import rank_all, top_k
 from waymark.operators.ways import count_refs, way_nodes
 from waymark.session import work_path
@@ -314,9 +314,10 @@ def way_node_counts(spark: SparkSession, folder: str, extract: Extract | None =
 
 
 def _resolved_links(extract: Extract, how: str) -> DataFrame:
+    """Links joined with the node ids, which are written first: beside a plain scan, a node of very many ways is split."""
     links = way_nodes(C.current_ways(extract, ["node_refs"]))
     node_ids = extract.nodes.select("node_id").distinct()
-    return links.join(node_ids, "node_id", how).select("way_id", "pos", "node_id")
+    return join_checked(links, node_ids, "node_id", how).select("way_id", "pos", "node_id")
 
 
 def way_node_links(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
@@ -490,8 +491,8 @@ def highway_length_per_type(spark: SparkSession, folder: str, extract: Extract |
     their great-circle length in km (rounded to metres), summed over consecutive node
     references whose nodes are both in the extract with a position.
 
-    References join the current node positions on node_id (adaptive execution
-    splits a node shared by very many ways).  Consecutive references are then paired
+    References join the current node positions, which are written first, on node_id
+    (adaptive execution splits a node shared by very many ways).  Consecutive references are then paired
     by joining on (way_id, pos) with (way_id, pos - 1): that key is unique per
     reference, so even a way with a huge number of nodes spreads over all tasks,
     which a window per way would not.  Segment lengths sum per type map-side."""
@@ -501,7 +502,7 @@ def highway_length_per_type(spark: SparkSession, folder: str, extract: Extract |
     refs = ways.select("way_id", "highway_type", F.posexplode("node_refs").alias("pos", "node_id"))
     coords = (C.current_nodes(ex, ["lat", "lon"])
               .where(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
-    located = refs.join(coords, "node_id").select("way_id", "highway_type", "pos", "lat", "lon")
+    located = join_checked(refs, coords, "node_id").select("way_id", "highway_type", "pos", "lat", "lon")
     nxt = located.select(F.col("way_id").alias("_w"), (F.col("pos") - 1).alias("_p"),
                          F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     segments = located.join(nxt, (located["way_id"] == nxt["_w"]) & (located["pos"] == nxt["_p"]))

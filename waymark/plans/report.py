@@ -50,6 +50,7 @@ EXTRACT_ANALYSES: dict[str, ExtractAnalysis] = {
     "highway_length_per_type": osm.highway_length_per_type,
     "road_network_components": osm.road_network_components,
     "road_graph": roads.road_graph,
+    "updated_road_components": roads.updated_road_components,
     "multipolygon_check": roads.multipolygon_check,
     "tag_edit_history": history.tag_edit_history,
     "unmatched_street_addresses": places.unmatched_street_addresses,

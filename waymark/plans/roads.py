@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from waymark.functions.geo import great_circle
 from waymark.functions.tags import has_key, has_tag
 from waymark.operators import current as C
-from waymark.operators.joins import join_checked
+from waymark.operators.graph import way_components
+from waymark.operators.joins import bounded, join_checked
 from waymark.operators.ways import way_nodes
 from waymark.session import work_path
 from waymark.sources.tables import Extract, read_extract
@@ -124,3 +125,37 @@ MULTIPOLYGON_CHECK_SQL = CURRENT_SQL + """,
                  FROM outlines o)
 SELECT *, n_ways > 0 AND n_missing = 0 AND n_open_ends = 0 AS closed FROM counted
 """
+
+
+def update_components(before: DataFrame, roads: DataFrame, edited: DataFrame) -> DataFrame:
+    """Bring components (way_id, component_id) up to date with the roads as they are now.
+
+    ``edited`` holds the distinct way_id of every way that was added, changed or removed since.  Only components that
+    hold an edited way, or that one now touches, are worked out anew.  Applying the same edits again changes nothing."""
+    edited, _ = bounded(edited)
+    links, _ = bounded(way_nodes(roads).where("node_id is not null").select("way_id", "node_id"))
+    nodes = join_checked(links, edited, "way_id", "left_semi").select("node_id").distinct()
+    touching = join_checked(links, nodes, "node_id", "left_semi").select("way_id").unionByName(edited).distinct()
+    touched = join_checked(before, touching, "way_id", "left_semi").select("component_id").distinct()
+    loose, _ = bounded(join_checked(before, touched, "component_id", "left_semi").select("way_id").unionByName(edited).distinct())
+    anew = way_components(join_checked(roads, loose, "way_id", "left_semi"))
+    return join_checked(before, loose, "way_id", "left_anti").select("way_id", "component_id").unionByName(anew)
+
+
+def updated_road_components(spark: SparkSession, folder: str, extract: Extract | None = None,
+                            since: str = "2026-01-01T00:00:00Z", out: str | None = None) -> DataFrame:
+    """Connected parts of the road network before and after the edits made from ``since`` on: way_id, old_component,
+    new_component (null where the way is no road).
+
+    Below ``out`` the job writes ``before`` and, from it and the edits, ``after`` (way_id, component_id).  Versions
+    without a timestamp count as old."""
+    ex = extract if extract is not None else read_extract(spark, folder)
+    path = out or work_path(spark, "components")
+    late = F.coalesce(F.col("ts") >= F.lit(since).cast("timestamp"), F.lit(False))
+    roads = lambda ways: C.current_where(ways, "way_id", has_key("highway"), ["node_refs", "tags"])
+    way_components(bounded(roads(ex.ways.where(~late)))[0]).write.parquet(f"{path}/before")
+    before = spark.read.parquet(f"{path}/before")
+    now, _ = bounded(roads(ex.ways))
+    update_components(before, now, ex.ways.where(late).select("way_id").distinct()).write.parquet(f"{path}/after")
+    return (before.withColumnRenamed("component_id", "old_component")
+            .join(spark.read.parquet(f"{path}/after").withColumnRenamed("component_id", "new_component"), "way_id", "full"))

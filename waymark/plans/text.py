@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waymark.functions.text import count_equal, space_split, whitespace_split
+from waymark.operators.joins import bounded
 from waymark.session import work_path
 from waymark.sinks import format_lines, key_value_lines, write_lines
 from waymark.sources.tables import read_xml_lines, xml_lines_path
@@ -42,7 +43,7 @@ def building_token_tally(spark: SparkSession, folder: str, lines: DataFrame | No
                          out: str | None = None) -> DataFrame:
     """Tally of raw tokens equal to ``k="building"`` and the rest; also written as
     report lines ``building<is_match>: <n_tokens>``."""
-    tally = token_tally(_lines(spark, folder, lines))
+    tally, _ = bounded(token_tally(_lines(spark, folder, lines)))  # the lines are read once
     path = out or work_path(spark, "building_token_tally")
     write_lines(format_lines(tally.orderBy(F.col("is_match").desc()),
                              "building", F.col("is_match"), ": ", F.col("n_tokens")), path)
@@ -60,7 +61,7 @@ def building_token_count(spark: SparkSession, folder: str, lines: DataFrame | No
                          out: str | None = None) -> DataFrame:
     """Count of white-space tokens equal to ``k="building"``, also written as one
     ``token<TAB>n`` line."""
-    counted = token_count(_lines(spark, folder, lines))
+    counted, _ = bounded(token_count(_lines(spark, folder, lines)))
     path = out or work_path(spark, "building_token_count")
     write_lines(key_value_lines(counted, "token", "n_matches"), path)
     return counted
