@@ -257,10 +257,22 @@ def test_licenses(spark):
     assert rows(licenses.scan(spark.createDataFrame([], "path string, text string"))) == []
 
 
+def test_each_notice_names_its_licence(spark):
+    notices = {"Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+               "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+               "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+               "Licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0", "Released under the MIT License.": "MIT",
+               "SPDX-License-Identifier: MIT": "MIT", "SPDX-License-Identifier: Apache-2.0": "Apache-2.0", "SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+               "SPDX-License-Identifier: Unheard-of-1.0": None, "You need a licence to fish here.": None}
+    files = [(f"{i}.c", f"int x;\n// {notice}\nint y;") for i, notice in enumerate(notices)]
+    found = {r.path: r.license for r in licenses.scan(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {f"{i}.c": name for i, name in enumerate(notices.values())}
+
+
 def test_full_licence_texts(spark):
     """As projects keep them: with a holder, an introduction, other line breaks or without the appendix."""
     texts = licenses.full_texts()
-    assert set(licenses.TEMPLATES) < set(texts)
+    assert set(licenses.TEMPLATES) - set(texts) == {"CC-BY-NC-4.0"}  # known by its notices only
     files = []
     for name, text in texts.items():
         text = text.split("APPENDIX: How to apply")[0].split("How to Apply These Terms")[0]

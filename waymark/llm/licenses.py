@@ -16,18 +16,37 @@ from pyspark.sql import functions as F
 from waymark.operators.joins import join_checked
 from waymark.session import work_path
 
-# Notices by which the licences ask to be named, short and long.
-TEMPLATES = {
-    "MIT": ["Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
-                   "You may not use this file except in compliance with the License"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+# What notices call the licences, by SPDX identifier
+NAMES = {
+    "MIT": ["MIT License"],
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GPLv2"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GPLv3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1", "LGPLv2.1"],
+    "LGPL-3.0": ["GNU Lesser General Public License, version 3", "LGPLv3"],
+    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons CC0 1.0 Universal"],
+    "BSD-2-Clause": ["BSD 2-Clause License"],
+    "BSD-3-Clause": ["BSD 3-Clause License"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0"],
+    "ISC": ["ISC License"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "NCSA": ["University of Illinois/NCSA Open Source License"],
+    "Unicode-3.0": ["Unicode License V3"],
+}
+# Sentences by which licences ask to be named without their usual name
+SENTENCES = {
+    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "Apache-2.0": ["You may not use this file except in compliance with the License"],
+    "GPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
+TEMPLATES = {spdx: [*(f"{start} {name}" for name in names for start in ("Licensed under the", "This work is licensed under the")),
+                    *(f"SPDX-License-Identifier: {spdx}{later}" for later in ("", "-only", "-or-later")), *SENTENCES.get(spdx, [])]
+             for spdx, names in NAMES.items()}
 NOTICE = r"(?i)\blicen[sc]ed?\b|\bcopyright\b|spdx|permission is hereby|redistribution and use"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)(\.[a-z]+)?$"
 LONGEST_NOTICE = 400  # characters; a longer line holds more than a notice and is cut
@@ -107,7 +126,7 @@ def scan(files: DataFrame, templates: dict[str, list[str]] | None = None, at_lea
     notices = spark.read.parquet(path)
     short = templates or TEMPLATES
     full = full_texts()
-    long = {name: short.get(name, []) + [full[name]] * (name in full) for name in [*short, *(full.keys() - short.keys())]}
+    long = {name: short.get(name, []) + ([full[name]] if name in full else []) for name in [*short, *(full.keys() - short.keys())]}
     matched = [match_templates(notices.where(F.col("whole") == whole).select("key", "text").dropDuplicates(["key"]), known)
                .withColumn("whole", F.lit(whole)) for whole, known in ((True, long), (False, short))]
     matched = matched[0].unionByName(matched[1]).where(F.col("similarity") >= at_least)
