@@ -13,6 +13,7 @@ from waymark.plans import demand, history, roads
 CASES = [
     ("multipolygon_check", roads.multipolygon_check, roads.MULTIPOLYGON_CHECK_SQL),
     ("tag_edit_history", history.tag_edit_history, history.TAG_EDIT_HISTORY_SQL),
+    ("map_growth", history.map_growth, history.MAP_GROWTH_SQL),
     ("station_bike_needs", demand.station_bike_needs, demand.STATION_BIKE_NEEDS_SQL),
 ]
 

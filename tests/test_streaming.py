@@ -6,13 +6,14 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import sf_dir
+from tests.conftest import assert_same, duck_for, sf_dir
 from waymark import schema as S
 from waymark.operators.current import current_versions
-from waymark.plans import ingest, trips
-from waymark.sources.tables import read_extract, read_nodes, read_trips, read_xml_lines
+from waymark.plans import ingest, trips, trips_sql
+from waymark.sources.tables import read_extract, read_nodes, read_stations, read_trips, read_xml_lines
 from waymark.streaming import jobs
 
 
@@ -153,3 +154,54 @@ def test_compacted_snapshots_give_the_same_answer(spark):
         assert compact(spark, results, snap2, snapshot=snap1) == 2
         assert _bag(read(spark, results, snapshot=snap2)) == _bag(want), name
         assert _bag(read(spark, results)) == _bag(want), name
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_station_balance(spark, data):
+    assert_same(jobs.streaming_station_balance(spark, sf_dir(data)), duck_for(sf_dir(data)), trips_sql.STATION_BALANCE_SQL)
+
+
+def _made_trips(spark, path, rows):
+    """One file of made-up trips: (start, end, from station, to station)."""
+    made = spark.createDataFrame(rows, "s string, e string, a bigint, b bigint").select(
+        F.to_timestamp("s").alias("started_at"), F.to_timestamp("e").alias("ended_at"),
+        F.col("a").alias("start_station_id"), F.col("b").alias("end_station_id"))
+    made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in S.TRIPS.fields]).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_station_balance_with_late_and_replayed_trips(spark, tmp_path):
+    src, out, ck = (str(tmp_path / d) for d in ("in", "out", "ck"))
+    stations = spark.createDataFrame([(1, 1), (2, 9)], "station_id bigint, capacity int")
+
+    def run():
+        jobs.run_station_balance(spark, src, stations, out, ck).awaitTermination()
+        found = {(r.station_id, r.hour.day, r.hour.hour): tuple(r)[2:] for r in jobs.read_balance(spark, out).collect()}
+        return found, sorted((r.station_id, r.hour.hour, r.day_balance, r.batch_id) for r in jobs.read_alerts(spark, out).collect())
+
+    first = [("2024-05-01 08:10:00", "2024-05-01 09:00:00", 1, 2), ("2024-05-01 10:10:00", "2024-05-01 10:20:00", 1, 7)]
+    _made_trips(spark, src, first)
+    balance, alerts = run()
+    assert balance == {(1, 1, 8): (1, 0, -1, False), (1, 1, 10): (1, 0, -2, True), (2, 1, 9): (0, 1, 1, False), (7, 1, 10): (0, 1, 1, None)}
+    assert alerts == [(1, 10, -2, 0)]
+    # copies of both, and an earlier bike that arrives late and takes the alert back
+    _made_trips(spark, src, [*first, ("2024-04-30 23:50:00", "2024-05-01 00:00:00", 2, 1)])
+    balance, alerts = run()
+    assert balance[1, 1, 0] == (0, 1, 1, False) and balance[1, 1, 10] == (1, 0, -1, False) and balance[2, 30, 23] == (1, 0, -1, False)
+    assert len(balance) == 6 and alerts == [(1, 10, -2, 0)]
+    # as if the query had stopped before it could record its last batch as done
+    before = (balance, alerts)
+    for name in os.listdir(os.path.join(ck, "commits")):
+        if name.strip(".crc") == "1":
+            os.remove(os.path.join(ck, "commits", name))
+    assert run() == before
+
+
+def test_station_balance_with_bounded_state(spark, tmp_path):
+    src, out, ck = (str(tmp_path / d) for d in ("in", "out", "ck"))
+    stations = spark.createDataFrame([(1, 1)], "station_id bigint, capacity int")
+    trip = ("2024-05-09 08:10:00", "2024-05-09 09:00:00", 1, 1)
+    for rows in ([trip], [trip, ("2024-05-01 08:10:00", "2024-05-01 09:00:00", 1, 1), ("2024-05-08 12:00:00", "2024-05-08 12:30:00", 1, 1)]):
+        _made_trips(spark, src, rows)
+        jobs.run_station_balance(spark, src, stations, out, ck, copies_within="2 days").awaitTermination()
+    assert {(r.hour.day, r.hour.hour, r.n_out) for r in jobs.read_balance(spark, out).collect()} == {(9, 8, 1), (9, 9, 0), (8, 12, 1)}

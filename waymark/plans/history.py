@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waymark import schema as S
+from waymark.functions.tags import has_key, key_count
 from waymark.operators.current import KINDS
 from waymark.operators.joins import bounded, join_checked
 from waymark.session import work_path
@@ -115,3 +116,54 @@ def station_names_at_trip_time(spark: SparkSession, folder: str, extract: Extrac
     # intervals of one name never overlap, so a trip meets one at most
     return join_checked(trips.select("started_at", "start_station_id", "start_station_name"), value_times(ex, names), during, "left").select(
         "started_at", "start_station_id", "start_station_name", F.col("v").isNotNull().alias("known"))
+
+
+def map_growth(spark: SparkSession, folder: str, extract: Extract | None = None) -> DataFrame:
+    """What the map held at the end of each UTC month, from all exported versions: month (its first day), n_buildings,
+    n_addresses (``building`` and ``addr:street`` tags of all elements) and n_roads (ways with a ``highway`` tag).
+
+    Months run from the first edit to the last.  Of the versions up to a moment, the highest counts; versions without a
+    timestamp never do.  Only elements that ever carried one of the tags are followed, with one row for each month in
+    which they were edited, and what an edit changed is added up per month."""
+    ex = extract if extract is not None else read_extract(spark, folder)
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86_400).cast("int")), "month")
+    counted = ["n_buildings", "n_addresses", "n_roads"]
+    rows = None
+    for kind, id_column in S.KIND_ID.items():
+        is_road = has_key("highway").cast("int") if kind == "way" else F.lit(0)
+        part = ex.table(kind).where("ts is not null").select(
+            F.lit(kind).alias("element_type"), F.col(id_column).alias("id"), month.alias("month"), "version", "ts",
+            key_count("building").alias("n_buildings"), key_count("addr:street").alias("n_addresses"), is_road.alias("n_roads"))
+        rows = part if rows is None else rows.unionByName(part)
+    element = ["element_type", "id"]
+    ever = rows.where("n_buildings + n_addresses + n_roads > 0").select(*element).distinct()
+    newest = F.max(F.struct(F.col("version").isNotNull().alias("known"), "version", "ts", *counted))
+    edited = join_checked(rows, ever, element).groupBy(*element, "month").agg(newest.alias("state"))
+    so_far = Window.partitionBy(*element).orderBy("month")
+    states = edited.withColumn("state", F.max("state").over(so_far)).withColumn("before", F.lag("state").over(so_far))
+    changes = states.groupBy("month").agg(*[
+        F.sum(F.col(f"state.{c}") - F.coalesce(F.col(f"before.{c}"), F.lit(0))).alias(c) for c in counted])
+    months = rows.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    in_time = Window.orderBy("month")  # one row per month
+    return months.join(changes, "month", "left").select(
+        "month", *[F.coalesce(F.sum(c).over(in_time), F.lit(0)).cast("bigint").alias(c) for c in counted])
+
+
+MAP_GROWTH_SQL = """
+WITH versions AS (
+         SELECT 'node' AS element_type, node_id AS id, version, ts, tags FROM osm_nodes
+         UNION ALL SELECT 'way', way_id, version, ts, tags FROM osm_ways
+         UNION ALL SELECT 'relation', relation_id, version, ts, tags FROM osm_relations),
+     months AS (SELECT unnest(generate_series(date_trunc('month', min(ts)), date_trunc('month', max(ts)), INTERVAL 1 MONTH)) AS month
+                FROM versions),
+     tagged AS (SELECT element_type, id, version, ts,
+                       len(list_filter(coalesce(tags, []), lambda t: t.k = 'building')) AS b,
+                       len(list_filter(coalesce(tags, []), lambda t: t.k = 'addr:street')) AS a,
+                       element_type = 'way' AND len(list_filter(coalesce(tags, []), lambda t: t.k = 'highway')) > 0 AS r
+                FROM versions WHERE ts IS NOT NULL),
+     states AS (SELECT month, element_type, id, arg_max((b, a, r), (version IS NOT NULL, coalesce(version, 0), ts)) AS s
+                FROM months JOIN tagged ON ts < month + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT month::DATE AS month, sum(s[1])::BIGINT AS n_buildings, sum(s[2])::BIGINT AS n_addresses, count_if(s[3])::BIGINT AS n_roads
+FROM states GROUP BY month
+"""

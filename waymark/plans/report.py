@@ -53,6 +53,7 @@ EXTRACT_ANALYSES: dict[str, ExtractAnalysis] = {
     "updated_road_components": roads.updated_road_components,
     "multipolygon_check": roads.multipolygon_check,
     "tag_edit_history": history.tag_edit_history,
+    "map_growth": history.map_growth,
     "unmatched_street_addresses": places.unmatched_street_addresses,
 }
 

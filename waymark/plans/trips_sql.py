@@ -105,3 +105,14 @@ SELECT start_station_name AS start_place, end_station_name AS end_place, count(*
 FROM bike_trips GROUP BY start_station_name, end_station_name
 ORDER BY n_trips DESC, start_place ASC NULLS LAST, end_place ASC NULLS LAST LIMIT 10
 """
+
+STATION_BALANCE_SQL = """
+WITH valid AS (SELECT * FROM (SELECT DISTINCT * FROM bike_trips) WHERE ended_at >= started_at),
+     moves AS (SELECT start_station_id AS station_id, date_trunc('hour', started_at) AS hour, 1 AS o, 0 AS i FROM valid
+               UNION ALL SELECT end_station_id, date_trunc('hour', ended_at), 0, 1 FROM valid),
+     hours AS (SELECT station_id, hour, sum(o)::BIGINT AS n_out, sum(i)::BIGINT AS n_in FROM moves GROUP BY ALL),
+     days AS (SELECT *, (sum(n_in - n_out) OVER (PARTITION BY station_id, hour::DATE ORDER BY hour))::BIGINT AS day_balance
+              FROM hours)
+SELECT station_id, hour, n_out, n_in, day_balance, abs(day_balance) > capacity AS alert
+FROM days LEFT JOIN bike_stations USING (station_id)
+"""

@@ -6,18 +6,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from waymark import schema as S
 from waymark.operators.current import current_versions
+from waymark.operators.joins import bounded
 from waymark.operators.places import values_in_extract
 from waymark.operators.ranking import top_k
+from waymark.operators.trips import is_invalid
 from waymark.operators.xml import BLOCK_LINES, ingest_lines
 from waymark.session import is_file, path_exists, work_path
-from waymark.sources.tables import Extract, read_extract, trips_path, xml_lines_path
+from waymark.sources.tables import Extract, read_extract, read_stations, stations_path, trips_path, xml_lines_path
 
 BATCH = "batch_id"
 
@@ -207,6 +209,105 @@ def streaming_top_start_places(spark: SparkSession, folder: str, n: int = 10, ou
     return read_top(spark, out)
 
 
+# ---------------------------------------------------------------- station balance
+
+BALANCE = T.StructType([T.StructField("station_id", T.LongType()), T.StructField("hour", T.TimestampType()),
+                        T.StructField("n_out", T.LongType()), T.StructField("n_in", T.LongType()),
+                        T.StructField("day_balance", T.LongType()), T.StructField("alert", T.BooleanType())])
+ALERTS = T.StructType([f for f in BALANCE.fields if f.name in ("station_id", "hour", "day_balance")])
+
+
+def running_days(trips: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Streaming counts per station and UTC day: station_id, ``day`` (since 1970), ``outs`` and ``ins`` with one count for
+    each hour.
+
+    Copies of a trip row count once, and no row is too late.  For that every trip stays in the state.  On an endless
+    stream, ``copies_within`` (such as ``"30 days"``) bounds it: rows that started this long before the newest are then
+    dropped as late, and copies need only be remembered for as long."""
+    valid = trips.where(~F.coalesce(is_invalid(), F.lit(False)))
+    if copies_within:
+        once = valid.withWatermark("started_at", copies_within).dropDuplicatesWithinWatermark(S.TRIP_COLUMNS)
+    else:
+        once = valid.dropDuplicates(S.TRIP_COLUMNS)
+    moves = once.select(F.explode(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"), F.unix_seconds("started_at").alias("at"), F.lit(True).alias("out")),
+        F.struct(F.col("end_station_id").alias("station_id"), F.unix_seconds("ended_at").alias("at"), F.lit(False).alias("out")),
+    )).alias("m")).select("m.*").where("station_id is not null and at is not null")
+    hour = F.pmod(F.floor(F.col("at") / 3600), F.lit(24))
+
+    def per_hour(which: Column) -> Column:
+        return F.array(*[F.count_if(which & (hour == h)) for h in range(24)])
+
+    return moves.groupBy("station_id", F.floor(F.col("at") / 86_400).alias("day")).agg(
+        per_hour(F.col("out")).alias("outs"), per_hour(~F.col("out")).alias("ins"))
+
+
+def day_balances(days: DataFrame, capacities: DataFrame) -> DataFrame:
+    """The hours with a movement of whole station days, with the balance since midnight (see ``run_station_balance``)."""
+    def sums(counts: str) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.lit(24)), lambda n: F.aggregate(F.slice(counts, 1, n), F.lit(0).cast("bigint"), lambda a, x: a + x))
+
+    hours = days.select("station_id", "day", F.posexplode(F.arrays_zip("outs", "ins", sums("outs").alias("all_out"), sums("ins").alias("all_in"))).alias("h", "c"))
+    balance = F.col("c.all_in") - F.col("c.all_out")
+    return (hours.where("c.outs + c.ins > 0").join(capacities, "station_id", "left")
+            .select("station_id", F.timestamp_seconds(F.col("day") * 86_400 + F.col("h") * 3600).alias("hour"), F.col("c.outs").alias("n_out"),
+                    F.col("c.ins").alias("n_in"), balance.alias("day_balance"), (F.abs(balance) > F.col("capacity")).alias("alert")))
+
+
+def run_station_balance(spark: SparkSession, source: str, stations: DataFrame, out: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, once: bool = True,
+                        copies_within: str | None = None) -> StreamingQuery:
+    """Keep bikes taken and brought per station and hour below ``out/balance``, and write alerts to ``out/alerts``.
+
+    An alert says that more bikes came or went since midnight than the station holds, so that some must have been
+    moved.  It is written by the batch in which it first arises and stays there even if late trips take it back; the
+    ``alert`` column of the balance is always up to date.
+
+    The state holds whole station days, so a batch puts out every hour of the days that it changes and needs no earlier
+    results.  Each batch writes folders of its own, computed from the state and earlier batches only, so a replayed
+    batch writes the same rows again."""
+    capacities, few = bounded(stations.groupBy("station_id").agg(F.max("capacity").alias("capacity")))
+    capacities = F.broadcast(capacities) if few else capacities
+    balance_dir, alerts_dir = os.path.join(out, "balance"), os.path.join(out, "alerts")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(day_balances(batch, capacities), balance_dir, batch_id)
+        written = spark.read.schema(BALANCE).parquet(os.path.join(balance_dir, f"{BATCH}={batch_id}"))
+        earlier = _read_batches(spark, alerts_dir, _with_batch(ALERTS)).where(F.col(BATCH) < F.lit(batch_id))
+        alerts = written.where("alert").select(*ALERTS.fieldNames())
+        _write_batch(alerts.join(earlier.select("station_id", "hour"), ["station_id", "hour"], "left_anti"), alerts_dir, batch_id)
+
+    trips = read_stream(spark, source, S.TRIPS, max_files_per_trigger)
+    return _start(running_days(trips, copies_within), handle, checkpoint, "update", once)
+
+
+def _newest_balance(rows: DataFrame) -> DataFrame:
+    rest = [f for f in BALANCE.fieldNames() if f not in ("station_id", "hour")]
+    newest = rows.groupBy("station_id", "hour").agg(F.max(F.struct(BATCH, *rest)).alias("newest"))
+    return newest.select("station_id", "hour", *[f"newest.{c}" for c in rest])
+
+
+def read_balance(spark: SparkSession, out: str) -> DataFrame:
+    """The newest balance of every station and hour: station_id, hour, n_out, n_in, day_balance, alert."""
+    return _newest_balance(_read_batches(spark, os.path.join(out, "balance"), _with_batch(BALANCE)))
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """Every alert once, with the balance and batch at which it arose: station_id, hour, day_balance, batch_id."""
+    return _read_batches(spark, os.path.join(out, "alerts"), _with_batch(ALERTS))
+
+
+def streaming_station_balance(spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bikes taken from and brought to each station per hour, with the balance since midnight and an alert (null for
+    unlisted stations) once it exceeds the station's capacity."""
+    out = out or work_path(spark, "stream_balance")
+    checkpoint = checkpoint or os.path.join(out, "_checkpoint")
+    run_station_balance(spark, trips_path(folder), read_stations(spark, stations_path(folder)), out, checkpoint,
+                        max_files_per_trigger).awaitTermination()
+    return read_balance(spark, out)
+
+
 # ---------------------------------------------------------------- current nodes
 
 def _newest_nodes(rows: DataFrame) -> DataFrame:
