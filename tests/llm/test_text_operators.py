@@ -136,6 +136,22 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs):
     assert rows(ngram_join.near_duplicates(no_docs)) == []
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(100)) for x in "abc")
+    near = [t.replace("7 ", "7x ", 1) for t in (a, b, c)]
+    docs = [(5, a), (5, b), (9, near[0]), (3, near[1]), (None, near[2]), (None, c), (8, "unlike"), (None, "alone"), (None, None), (8, "unlike")]
+    found = ngram_join.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    groups = sorted(((r.doc_id, r.component_id) for r in found), key=repr)
+    assert groups == sorted([(5, 3), (5, 3), (9, 3), (3, 3), (8, 8), (8, 8), *[(None, None)] * 4], key=repr)
+
+
+def test_mix_agrees_without_ids(spark):
+    docs = spark.createDataFrame([(i % 3 or None, f"w{i} " * 5, "s", {"a": i}) for i in range(400)], "doc_id long, text string, source string, extra map<string,int>")
+    drawn = [mixing.mix(d, most_copies=0.5).where("copies > 0").select("row.text") for d in (docs, docs.repartition(7).orderBy(F.desc("text")))]
+    first, second = (sorted(rows(d)) for d in drawn)
+    assert first == second and 190 <= len(first) <= 210
+
+
 def test_near_duplicates_in_a_split_block(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 300)
     text = " ".join(f"w{i}" for i in range(100))

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from waymark.llm.words import word_count
 from waymark.operators.joins import join_checked
@@ -66,7 +67,9 @@ def mix(docs: DataFrame, size: Column | None = None, weights: Sequence[float] =
     spark = docs.sparkSession
     size = word_count(F.col("text")) if size is None else size.cast("bigint")
     # an array can hold a null and still be joined on
-    name, key = F.array("source").alias("name"), F.xxhash64("doc_id", F.lit(seed)).alias("key")
+    content = F.xxhash64(F.lit(seed), *[docs[f"`{f.name}`"] for f in docs.schema if isinstance(f.dataType, AtomicType)])
+    name = F.array("source").alias("name")
+    key = F.when(F.col("doc_id").isNull(), content).otherwise(F.xxhash64("doc_id", F.lit(seed))).alias("key")
     size_class = F.floor(F.log2(F.greatest(size, F.lit(1)).cast("double")) * CLASSES_PER_DOUBLING).cast("int").alias("class")
 
     path = work_path(spark, "sizes")
@@ -84,10 +87,10 @@ def mix(docs: DataFrame, size: Column | None = None, weights: Sequence[float] =
                .withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
                .join(targets, "name").drop("count"))  # one row per cell
 
-    rows = docs.select(F.struct("*").alias("row"), name, key, size_class, size.alias("size"))
+    rows = docs.select(F.struct("*").alias("row"), name, key, size_class, size.alias("size"), content.alias("content"))
     placed = join_checked(join_checked(rows, cells, ["name", "class"]).withColumn("cell", cell).drop("cells"),
                           offsets.drop("cells"), ["name", "class", "cell"])
-    rank = F.row_number().over(Window.partitionBy("name", "class", "cell").orderBy("size", "key")) + F.col("before")
+    rank = F.row_number().over(Window.partitionBy("name", "class", "cell").orderBy("size", "key", "content")) + F.col("before")
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     shift = F.pmod(F.xxhash64("name", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     copies = F.floor(F.col("rank") * F.col("each") + F.col("shift")) - F.floor((F.col("rank") - 1) * F.col("each") + F.col("shift"))

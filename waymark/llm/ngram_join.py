@@ -112,7 +112,9 @@ def near_duplicates(docs: DataFrame, part: int = 75, whole: int = 100) -> DataFr
     """doc_id, ``n_shingles`` and ``component_id``, the smallest doc_id that links lead to.
 
     Null texts and texts without words have no shingles and are linked with nothing.  Rows that repeat a
-    doc_id are separate rows of one document.  Empty tables give an empty result."""
+    doc_id are separate rows of one document, which is linked with whatever one of its texts is linked with.  Rows
+    without a doc_id take part; their component_id is null if no other row of the group has one.  Empty tables give an
+    empty result."""
     spark = docs.sparkSession
 
     def sign(pairs: Iterator[tuple[object, bytes]]) -> Iterator[tuple]:
@@ -131,23 +133,43 @@ def near_duplicates(docs: DataFrame, part: int = 75, whole: int = 100) -> DataFr
     classes = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"))
     members = _blocks(signed, classes, part, whole)
 
-    texts = join_checked(docs.select("doc_id", "text"), members.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sets = map_texts(texts, lambda pairs: ((i, shingles(t).tobytes()) for i, t in pairs), "first bigint, shingles binary")
-    sets = members.join(sets.dropDuplicates(["first"]), "first")
+    # rows that are read for nothing, as their id repeats or is null, drop out when sets meet by set_id
+    known = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1))
+    wanted = members.select(F.coalesce("first", F.lit(-1)).alias("known")).distinct()
+    texts = join_checked(docs.select(known.alias("known"), "text"), wanted, "known", "left_semi").select(F.col("known").alias("doc_id"), "text")
+
+    def whole_set(pairs: Iterator[tuple[object, bytes]]) -> Iterator[tuple]:
+        for _, data in pairs:
+            own = shingles(data).tobytes()
+            if own:
+                yield xxhash.xxh3_64_intdigest(own) - (1 << 63), own
+
+    sets = members.join(map_texts(texts, whole_set, "set_id bigint, shingles binary").dropDuplicates(["set_id"]), "set_id")
 
     def link(table: pa.Table) -> pa.Table:
-        ids = table["first"].to_pylist()
+        ids = table["set_id"].to_pylist()
         links = spanning_links([np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]], part, whole)
         return pa.table({"src": pa.array([max(ids[i], ids[j]) for i, j in links], pa.int64()),
                          "dst": pa.array([min(ids[i], ids[j]) for i, j in links], pa.int64())})
 
-    links = sets.groupBy("block", "low", "high").applyInArrow(link, "src bigint, dst bigint").distinct()
-    stars = connect(links)
-    groups = classes.join(stars, F.col("first") == F.col("src"), "left").select("set_id", F.coalesce("dst", "first").alias("component_id"))
+    links = sets.groupBy("block", "low", "high").applyInArrow(link, "src bigint, dst bigint")
+    stars = connect(links.unionByName(_texts_of_one_id(signed)).distinct())
+    linked = stars.select(F.col("src").alias("set_id"), F.col("dst").alias("root")).unionByName(
+        stars.select(F.col("dst").alias("set_id"), F.col("dst").alias("root")).distinct())
+    named = join_checked(classes, linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    smallest = named.groupBy("root").agg(F.min("first").alias("component_id"))
+    groups = named.join(smallest, "root").select("set_id", "component_id")
     return (join_checked(signed.select("doc_id", "n", "set_id"), groups, "set_id", "left")
             .select("doc_id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _texts_of_one_id(signed: DataFrame) -> DataFrame:
+    """Links (src, dst) between the sets of rows that share a doc_id."""
+    sets = signed.where("doc_id is not null and set_id is not null").select("doc_id", "set_id")
+    several = sets.groupBy("doc_id").agg(F.min("set_id").alias("dst"), F.max("set_id").alias("last")).where("dst != last")
+    return join_checked(sets, several.drop("last"), "doc_id").where("set_id != dst").select(F.col("set_id").alias("src"), "dst")
+
+
 def _blocks(signed: DataFrame, classes: DataFrame, part: int, whole: int) -> DataFrame:
     """Sets that may have a partner, with the blocks in which they meet it.
 
@@ -175,5 +197,5 @@ def _blocks(signed: DataFrame, classes: DataFrame, part: int, whole: int) -> Dat
     piece = F.pmod("set_id", "pieces").cast("int")
     met = found.withColumn("own", piece).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     path = work_path(spark, "blocks")
-    met.select("block", "first", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).write.parquet(path)
+    met.select("block", "set_id", "first", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).write.parquet(path)
     return spark.read.parquet(path)
