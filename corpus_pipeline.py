@@ -28,7 +28,8 @@ def identified(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rejected ids, which are those of ``identified(docs)``."""
     rejected = rejected.select(F.col("doc_id").alias("known_id")).distinct()
-    return join_checked(docs.withColumn("known_id", known_id()), rejected, "known_id", "left_anti").drop("known_id")
+    rows = docs.select(known_id().alias("known_id"), F.struct("*").alias("row"))  # no column of docs can clash
+    return join_checked(rows, rejected, "known_id", "left_anti").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
