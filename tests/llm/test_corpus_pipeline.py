@@ -33,3 +33,17 @@ def test_filters_judge_documents_without_an_id(spark, stage):
     assert len(found) == len(kept) < docs.count() and {r.doc_id for r in found} == {None}
     if stage is not corpus_pipeline.drop_near_copies:  # there, which one of a group stays depends on the ids
         assert sorted(r.text or "" for r in found) == sorted(r.text or "" for r in kept)
+
+
+def test_filters_keep_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (None, "c", 30)], "doc_id long, text string, known_id int")
+    kept = corpus_pipeline.without(docs, docs.where("doc_id = 2"))
+    assert kept.columns == docs.columns and sorted(r.known_id for r in kept.collect()) == [10, 30]
+
+
+def test_all_stages_in_turn(spark):
+    folder = sf_dir("sf0.001")
+    docs = read_documents(spark, folder)
+    found = corpus_pipeline.run(spark, folder)
+    assert 0 < found.groupBy("doc_id").count().where("count <= 3").count() == found.select("doc_id").distinct().count()
+    assert found.join(docs, "doc_id", "left_anti").count() == 0

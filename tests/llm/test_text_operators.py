@@ -245,6 +245,16 @@ def test_factorization_machine_learns_a_pair():
     assert right > 0.97
 
 
+def test_factorization_machine_finds_a_pair_among_many_terms():
+    """Two terms that say nothing alone: texts with both or with neither are alike."""
+    rng = np.random.default_rng(0)
+    pair = rng.random((4000, 2)) < 0.5
+    terms = [np.unique([*np.flatnonzero(p), *rng.integers(10, 6010, 20)]) for p in pair]
+    labels = (pair[:, 0] == pair[:, 1]).astype(np.float32)
+    model = toxicity.fit(terms[:3000], labels[:3000])
+    assert np.mean([(model.score(t) >= 0.5) == bool(y) for t, y in zip(terms[3000:], labels[3000:], strict=True)]) > 0.9
+
+
 def test_toxicity_and_quality_on_odd_input(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(3, 1, 0), (8, 0, 1), (99, 1, 1), (None, 1, 1)], "doc_id long, toxic int, quality int")
     for docs in (odd_docs, no_docs):

@@ -46,9 +46,36 @@ class FactorizationMachine:
         return float(sigmoid(np.array(self.bias + self.weights[found].sum() + pairs)))
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, rank: int = 4,
+def matrix(owner: np.ndarray, code: np.ndarray, n_rows: int, chosen: np.ndarray, n_terms: int) -> np.ndarray:
+    """A row per text and a column per chosen term, 1 where the text has it."""
+    column = np.full(n_terms, -1)
+    column[chosen] = np.arange(len(chosen))
+    x, used = np.zeros((n_rows, len(chosen)), np.float32), column[code] >= 0
+    x[owner[used], column[code[used]]] = 1
+    return x
+
+
+def telling_pairs(x: np.ndarray, labels: np.ndarray, least: int) -> np.ndarray:
+    """Columns of ``x`` that tell the labels apart together with another one, beyond what both say alone.
+
+    Pairs count if at least ``least`` texts hold both and chance would hardly give such a pair among all."""
+    rest = (labels - labels.mean()).astype(np.float32)
+    spread, alone = np.sqrt(labels.var()), (rest @ x) / np.maximum(x.sum(axis=0), 1)
+    clear = np.zeros(x.shape[1], bool)
+    for start in range(0, x.shape[1], 1024):
+        part = x[:, start:start + 1024]
+        both = part.T @ x
+        beyond = np.abs((part * rest[:, None]).T @ x - both * (alone[start:start + 1024, None] + alone))
+        found = (both >= least) & (beyond > np.sqrt(4 * np.log(x.shape[1] + 1) * np.maximum(both, 1)) * spread)
+        found[np.arange(part.shape[1]), start + np.arange(part.shape[1])] = False
+        clear[start:start + 1024] = found.any(axis=1)
+    return np.flatnonzero(clear)
+
+
+def fit(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, least_pairs: int = 32, rank: int = 4,
         steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
-    """Fit on the terms that tell the labels apart best, with Adam over all rows."""
+    """Fit with Adam over all rows, on the ``most_terms`` terms that tell the labels apart best alone and on all that do so
+    in pairs found in ``least_pairs`` texts or more."""
     n_pos, n_neg = labels.sum(), len(labels) - labels.sum()
     prior = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
     if not n_pos or not n_neg:  # nothing to tell apart: everything gets the prior
@@ -59,12 +86,10 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, ran
     neg = np.bincount(code, minlength=len(buckets)) - pos
     p, q = (pos + 0.5) / (n_pos + 1), (neg + 0.5) / (n_neg + 1)
     clear = np.abs(np.log(p / q)) / np.sqrt(1 / (pos + 0.5) + 1 / (neg + 0.5))
-    chosen = np.sort(np.argsort(-clear, kind="stable")[:most_terms])
-    column = np.full(len(buckets), -1)
-    column[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(terms), len(chosen)), np.float32)
-    used = column[code] >= 0
-    x[owner[used], column[code[used]]] = 1
+    often = np.flatnonzero(pos + neg >= least_pairs)
+    paired = often[telling_pairs(matrix(owner, code, len(terms), often, len(buckets)), labels, least_pairs)]
+    chosen = np.union1d(np.argsort(-clear, kind="stable")[:most_terms], paired)
+    x = matrix(owner, code, len(terms), chosen, len(buckets))
 
     rng = np.random.default_rng(0)
     bias = np.array([np.log(prior / (1 - prior))], np.float32)
