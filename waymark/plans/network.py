@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from waymark.functions.geo import great_circle
 from waymark.functions.tags import has_key
 from waymark.operators import current as C
+from waymark.operators.bridges import cut_off
+from waymark.operators.graph import way_components
 from waymark.operators.joins import join_checked
 from waymark.operators.nearest import EARTH_M, nearest
-from waymark.operators.shortest import BLOCK_NODES, nearest_sources
+from waymark.operators.shortest import BLOCK_NODES, in_blocks, nearest_sources
 from waymark.operators.ways import way_nodes
+from waymark.plans.roads import road_graph
 from waymark.session import work_path
 from waymark.sources.tables import Extract, read_extract, read_stations, stations_path
 
@@ -53,3 +56,23 @@ def road_distance_to_station(spark: SparkSession, folder: str, extract: Extract
                               block_nodes)
     return nodes.select("node_id").join(reached, "node_id", "left").select(
         "node_id", F.col("source").alias("station_id"), F.col("distance").alias("distance_m"))
+
+
+def critical_roads(spark: SparkSession, folder: str, extract: Extract | None = None, block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """Stretches of road whose closure cuts other roads off: way_id, seg, lost_m.
+
+    Stretches are those of ``road_graph``.  ``lost_m`` is the length of the stretch and of all roads on the shorter of
+    the two sides that it alone connects; at a dead end, nothing lies on one side."""
+    ex = extract if extract is not None else read_extract(spark, folder)
+    stretches = road_graph(spark, folder, extract=ex)
+    ends = stretches.select(F.explode(F.array("from_node", "to_node")).alias("node_id")).distinct()
+    critical = cut_off(stretches, in_blocks(C.positions(ex, ends), block_nodes))
+    parts = way_components(stretches.select("way_id", F.array("from_node", "to_node").alias("node_refs")))
+    per_way = stretches.groupBy("way_id").agg(F.sum("length_m").alias("length_m"))
+    path = work_path(spark, "road_parts")
+    parts.join(per_way, "way_id").write.parquet(path)
+    parts = spark.read.parquet(path)
+    whole = join_checked(parts.drop("length_m"), parts.groupBy("component_id").agg(F.sum("length_m").alias("whole_m")), "component_id")
+    other_side = F.greatest(F.col("whole_m") - F.col("length_m") - F.col("side_m"), F.lit(0.0))
+    return join_checked(critical, whole.select("way_id", "whole_m"), "way_id").select(
+        "way_id", "seg", (F.col("length_m") + F.least("side_m", other_side)).alias("lost_m"))

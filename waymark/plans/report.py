@@ -51,6 +51,7 @@ EXTRACT_ANALYSES: dict[str, ExtractAnalysis] = {
     "road_network_components": osm.road_network_components,
     "road_graph": roads.road_graph,
     "updated_road_components": roads.updated_road_components,
+    "critical_roads": network.critical_roads,
     "multipolygon_check": roads.multipolygon_check,
     "tag_edit_history": history.tag_edit_history,
     "map_growth": history.map_growth,
