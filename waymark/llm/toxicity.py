@@ -55,21 +55,27 @@ def matrix(owner: np.ndarray, code: np.ndarray, n_rows: int, chosen: np.ndarray,
     return x
 
 
-def telling_pairs(x: np.ndarray, labels: np.ndarray, least: int) -> np.ndarray:
-    """Columns of ``x`` that tell the labels apart together with another one, beyond what both say alone.
-
-    Pairs count if at least ``least`` texts hold both and chance would hardly give such a pair among all."""
-    rest = (labels - labels.mean()).astype(np.float32)
-    spread, alone = np.sqrt(labels.var()), (rest @ x) / np.maximum(x.sum(axis=0), 1)
-    clear = np.zeros(x.shape[1], bool)
-    for start in range(0, x.shape[1], 1024):
-        part = x[:, start:start + 1024]
-        both = part.T @ x
-        beyond = np.abs((part * rest[:, None]).T @ x - both * (alone[start:start + 1024, None] + alone))
-        found = (both >= least) & (beyond > np.sqrt(4 * np.log(x.shape[1] + 1) * np.maximum(both, 1)) * spread)
-        found[np.arange(part.shape[1]), start + np.arange(part.shape[1])] = False
-        clear[start:start + 1024] = found.any(axis=1)
-    return np.flatnonzero(clear)
+def telling_pairs(owner: np.ndarray, code: np.ndarray, counts: np.ndarray, labels: np.ndarray, least: int) -> np.ndarray:
+    """Terms that tell the labels apart together with another one, beyond what both say alone.
+
+    Pairs count if at least ``least`` texts hold both and chance would hardly give such a pair among all.  Terms are
+    compared in blocks, which bounds the memory."""
+    often = np.flatnonzero(counts >= least)
+    blocks = np.array_split(often, -(-len(often) // 2048) or 1)
+    rest, chance = (labels - labels.mean()).astype(np.float32), 4 * np.log(len(often) + 1) * labels.var()
+    telling = np.zeros(len(counts), bool)
+    for i, own in enumerate(blocks):
+        x = matrix(owner, code, len(labels), own, len(counts))
+        alone, weighed = rest @ x / counts[own], x * rest[:, None]
+        for other in blocks[i:]:
+            y = x if other is own else matrix(owner, code, len(labels), other, len(counts))
+            both = x.T @ y
+            beyond = weighed.T @ y - both * (alone[:, None] + rest @ y / counts[other])
+            found = (both >= least) & (beyond ** 2 > chance * both)
+            if other is own:
+                np.fill_diagonal(found, False)
+            telling[own[found.any(axis=1)]] = telling[other[found.any(axis=0)]] = True
+    return np.flatnonzero(telling)
 
 
 def fit(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, least_pairs: int = 32, rank: int = 4,
@@ -86,8 +92,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, lea
     neg = np.bincount(code, minlength=len(buckets)) - pos
     p, q = (pos + 0.5) / (n_pos + 1), (neg + 0.5) / (n_neg + 1)
     clear = np.abs(np.log(p / q)) / np.sqrt(1 / (pos + 0.5) + 1 / (neg + 0.5))
-    often = np.flatnonzero(pos + neg >= least_pairs)
-    paired = often[telling_pairs(matrix(owner, code, len(terms), often, len(buckets)), labels, least_pairs)]
+    paired = telling_pairs(owner, code, pos + neg, labels, least_pairs)
     chosen = np.union1d(np.argsort(-clear, kind="stable")[:most_terms], paired)
     x = matrix(owner, code, len(terms), chosen, len(buckets))
 
