@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from waymark.llm.words import hashes, map_texts
 
 BUCKETS = 1 << 20
+BLOCK_TERMS = 512
 EDGES = b".,;:!?\"'()[]{}*#$%&|<>"
 
 
@@ -61,27 +62,39 @@ def telling_pairs(owner: np.ndarray, code: np.ndarray, counts: np.ndarray, label
     Pairs count if at least ``least`` texts hold both and chance would hardly give such a pair among all.  Terms are
     compared in blocks, which bounds the memory."""
     often = np.flatnonzero(counts >= least)
-    blocks = np.array_split(often, -(-len(often) // 2048) or 1)
-    rest, chance = (labels - labels.mean()).astype(np.float32), 4 * np.log(len(often) + 1) * labels.var()
-    telling = np.zeros(len(counts), bool)
-    for i, own in enumerate(blocks):
-        x = matrix(owner, code, len(labels), own, len(counts))
-        alone, weighed = rest @ x / counts[own], x * rest[:, None]
-        for other in blocks[i:]:
-            y = x if other is own else matrix(owner, code, len(labels), other, len(counts))
+    used = np.flatnonzero((counts >= least)[code])
+    used = used[np.argsort(code[used], kind="stable")]
+    texts, columns = owner[used].astype(np.int32), np.repeat(np.arange(len(often), dtype=np.int32), counts[often].astype(int))
+    mean, marked = np.float32(labels.mean()), np.flatnonzero(labels)
+    rest, chance = (labels - mean).astype(np.float32), np.float32(4 * np.log(len(often) + 1) * labels.var())
+    alone = (np.bincount(columns, rest[texts], len(often)) / counts[often]).astype(np.float32)
+    telling = np.zeros(len(often), bool)
+
+    def block(start: int) -> np.ndarray:
+        low, high = np.searchsorted(columns, [start, start + BLOCK_TERMS])
+        x = np.zeros((len(labels), min(BLOCK_TERMS, len(often) - start)), np.float32)
+        x[texts[low:high], columns[low:high] - start] = 1
+        return x
+
+    for i in range(0, len(often), BLOCK_TERMS):
+        x = block(i)
+        x_marked = x[marked]
+        for j in range(i, len(often), BLOCK_TERMS):
+            y = block(j)
             both = x.T @ y
-            beyond = weighed.T @ y - both * (alone[:, None] + rest @ y / counts[other])
+            beyond = x_marked.T @ y[marked] - both * (mean + alone[i:i + BLOCK_TERMS, None] + alone[j:j + BLOCK_TERMS])
             found = (both >= least) & (beyond ** 2 > chance * both)
-            if other is own:
+            if i == j:
                 np.fill_diagonal(found, False)
-            telling[own[found.any(axis=1)]] = telling[other[found.any(axis=0)]] = True
-    return np.flatnonzero(telling)
+            telling[i:i + BLOCK_TERMS] |= found.any(axis=1)
+            telling[j:j + BLOCK_TERMS] |= found.any(axis=0)
+    return often[telling]
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, least_pairs: int = 32, rank: int = 4,
+def fit(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, least_pairs: float = 0.01, rank: int = 4,
         steps: int = 300, rate: float = 0.05, decay: float = 1e-4) -> FactorizationMachine:
     """Fit with Adam over all rows, on the ``most_terms`` terms that tell the labels apart best alone and on all that do so
-    in pairs found in ``least_pairs`` texts or more."""
+    in pairs found in a share of ``least_pairs`` of the texts or more."""
     n_pos, n_neg = labels.sum(), len(labels) - labels.sum()
     prior = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-3, 1 - 1e-3))
     if not n_pos or not n_neg:  # nothing to tell apart: everything gets the prior
@@ -92,7 +105,7 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, most_terms: int = 2048, lea
     neg = np.bincount(code, minlength=len(buckets)) - pos
     p, q = (pos + 0.5) / (n_pos + 1), (neg + 0.5) / (n_neg + 1)
     clear = np.abs(np.log(p / q)) / np.sqrt(1 / (pos + 0.5) + 1 / (neg + 0.5))
-    paired = telling_pairs(owner, code, pos + neg, labels, least_pairs)
+    paired = telling_pairs(owner, code, pos + neg, labels, max(32, int(least_pairs * len(terms))))
     chosen = np.union1d(np.argsort(-clear, kind="stable")[:most_terms], paired)
     x = matrix(owner, code, len(terms), chosen, len(buckets))
 
