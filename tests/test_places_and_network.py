@@ -157,6 +157,37 @@ def test_road_distance(spark, town, block_nodes):
         assert r.station_id == station and r.distance_m == (distance and pytest.approx(distance, abs=0.01))
 
 
+def test_road_to_and_fro(spark, monkeypatch):
+    """Made-up roads whose points lie in two towns by turns, with a ring, a repeated point and one out of reach."""
+    from waymark import schema as S
+    from waymark.operators import shortest as operator
+    from waymark.sources.tables import Extract
+
+    at = {i: (59.0 + i % 2 + i / 10_000, 10.0 + i % 2) for i in range(130)}
+    roads = {1: [*range(60)], 2: [59, *range(60, 100), 59], 3: [100, 100, 30, 101], 4: [*range(110, 115)], 5: [115]}
+    row = lambda schema, **values: tuple(values.get(f.name) for f in schema.fields)
+    nodes = [row(S.NODES, node_id=i, version=1, lat=a, lon=b) for i, (a, b) in at.items()]
+    ways = [row(S.WAYS, way_id=i, version=1, node_refs=refs, tags=[("highway", "path")]) for i, refs in roads.items()]
+    made = Extract(spark.createDataFrame(nodes, S.NODES), spark.createDataFrame(ways, S.WAYS), spark.createDataFrame([], S.RELATIONS))
+    stations = [(7, *at[3]), (5, *at[3]), (6, at[70][0], at[70][1] + 1e-6)]
+    links = defaultdict(dict)
+    for refs in roads.values():
+        for a, b in zip(refs, refs[1:], strict=False):
+            links[a][b] = links[b][a] = meters(at[a], at[b])
+    best = shortest(links, [(0.0, 7, 3), (0.0, 5, 3), (meters(stations[2][1:], at[70]), 6, 70)])
+
+    rounds, work_path = [], operator.work_path
+    monkeypatch.setattr(operator, "work_path", lambda spark, name: rounds.append(name) or work_path(spark, name))
+    found = network.road_distance_to_station(spark, "", extract=made, block_nodes=2,
+                                             stations=spark.createDataFrame(stations, "station_id long, lat double, lon double"))
+    found = {r.node_id: (r.distance_m, r.station_id) for r in found.collect()}
+    assert sorted(found) == sorted({x for refs in roads.values() for x in refs})
+    for node, (distance, station) in found.items():
+        wanted = best.get(node, (None, None))
+        assert station == wanted[1] and distance == (wanted[0] if wanted[0] is None else pytest.approx(wanted[0], abs=0.01))
+    assert rounds.count("nearer") < 10  # not one for each point of a road
+
+
 def inside(at, lines):
     """Even-odd rule with a line to the east."""
     y, x = at

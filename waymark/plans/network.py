@@ -10,7 +10,7 @@ from waymark.functions.tags import has_key
 from waymark.operators import current as C
 from waymark.operators.bridges import cut_off
 from waymark.operators.graph import way_components
-from waymark.operators.joins import join_checked
+from waymark.operators.joins import bounded, join_checked
 from waymark.operators.nearest import EARTH_M, nearest
 from waymark.operators.shortest import BLOCK_NODES, in_blocks, nearest_sources
 from waymark.operators.ways import way_nodes
@@ -20,25 +20,38 @@ from waymark.sources.tables import Extract, read_extract, read_stations, station
 
 
 def road_points(extract: Extract) -> DataFrame:
-    """Points of all roads (ways with a ``highway`` tag) in order: way_id, pos, node_id, lat, lon.  References
-    without a positioned node are left out."""
+    """Points of all roads (ways with a ``highway`` tag) in order: way_id, pos, node_id, lat, lon and whether the node is
+    ``shared``, that is, passed more than once.  References without a positioned node are left out."""
     spark = extract.ways.sparkSession
     path = work_path(spark, "road_refs")
     roads = C.current_where(extract.ways, "way_id", has_key("highway"), ["node_refs", "tags"])
     way_nodes(roads).where("node_id is not null").write.parquet(path)
     refs = spark.read.parquet(path)
     path = work_path(spark, "road_points")
-    join_checked(refs, C.positions(extract, refs.select("node_id").distinct()), "node_id").write.parquet(path)
+    passes = refs.groupBy("node_id").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    join_checked(refs, C.positions(extract, passes), "node_id").write.parquet(path)
     return spark.read.parquet(path)
 
 
-def road_links(points: DataFrame) -> DataFrame:
-    """Links between successive points, each once: node_a (the smaller id), node_b, length_m."""
-    along = Window.partitionBy("way_id").orderBy("pos")
-    pairs = points.withColumn("next", F.lead(F.struct("node_id", "lat", "lon")).over(along)).where("next.node_id != node_id")
-    length = great_circle(F.col("lat"), F.col("lon"), F.col("next.lat"), F.col("next.lon"), EARTH_M)
-    return pairs.groupBy(F.least("node_id", "next.node_id").alias("node_a"), F.greatest("node_id", "next.node_id").alias("node_b")).agg(
-        F.min(length).alias("length_m"))
+def between_stops(points: DataFrame, stops: DataFrame) -> DataFrame:
+    """Road points with the stops around them: node_id, lat, lon, ``stop``, and ``behind`` and ``ahead`` (node_id, length_m).
+
+    Stops are the shared points and those in ``stops`` (distinct node_id).  Any way to another point leads through the stop
+    before or after it on its road."""
+    along, back = (Window.partitionBy("way_id").orderBy(o) for o in (F.asc("pos"), F.desc("pos")))
+    before = F.lag(F.struct("lat", "lon")).over(along)
+    step = great_circle(F.col("before.lat"), F.col("before.lon"), F.col("lat"), F.col("lon"), EARTH_M)
+    stop = F.when(F.col("stop"), F.struct("node_id", "at_m"))
+    passed = lambda order: F.last(stop, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = (join_checked(points, stops.select("node_id", F.lit(True).alias("named")), "node_id", "left")
+              .withColumn("stop", F.col("shared") | F.col("named").isNotNull())
+              .withColumn("before", before).withColumn("at_m", F.sum(F.coalesce(step, F.lit(0.0))).over(along))
+              .withColumn("behind", passed(along)).withColumn("ahead", passed(back)))
+    side = lambda name: F.when(F.col(name).isNotNull(), F.struct(
+        F.col(f"{name}.node_id").alias("node_id"), F.abs(F.col("at_m") - F.col(f"{name}.at_m")).alias("length_m"))).alias(name)
+    path = work_path(points.sparkSession, "stops")
+    placed.select("node_id", "lat", "lon", "stop", side("behind"), side("ahead")).write.parquet(path)
+    return points.sparkSession.read.parquet(path)
 
 
 def road_distance_to_station(spark: SparkSession, folder: str, extract: Extract | None = None,
@@ -46,16 +59,26 @@ def road_distance_to_station(spark: SparkSession, folder: str, extract: Extract
     """Distance along the roads from each road node to its nearest station: node_id, station_id, distance_m.
 
     A station is linked to the road point nearest to it, and that stretch counts.  Where no station can be
-    reached both are null; of equally near stations the smallest id is named."""
+    reached both are null; of equally near stations the smallest id is named.
+
+    Ways are searched between junctions and the points next to stations; all other points lie between two of these."""
     ex = extract if extract is not None else read_extract(spark, folder)
     stations = stations if stations is not None else read_stations(spark, stations_path(folder))
     points = road_points(ex)
-    nodes = points.select("node_id", "lat", "lon").distinct()
-    entries = nearest(stations, "station_id", nodes, ["node_id"])
-    reached = nearest_sources(nodes, road_links(points), entries.select("node_id", F.col("station_id").alias("source"), F.col("distance_m").alias("distance")),
-                              block_nodes)
-    return nodes.select("node_id").join(reached, "node_id", "left").select(
-        "node_id", F.col("source").alias("station_id"), F.col("distance").alias("distance_m"))
+    entries, _ = bounded(nearest(stations, "station_id", points.select("node_id", "lat", "lon"), ["node_id"]))
+    points = between_stops(points, entries.select("node_id").distinct())
+    stops = points.where("stop")
+    links = (stops.where("behind.node_id != node_id")
+             .groupBy(F.least("node_id", "behind.node_id").alias("node_a"), F.greatest("node_id", "behind.node_id").alias("node_b"))
+             .agg(F.min("behind.length_m").alias("length_m")))
+    reached = nearest_sources(stops.select("node_id", "lat", "lon").distinct(), links,
+                              entries.select("node_id", F.col("station_id").alias("source"), F.col("distance_m").alias("distance")), block_nodes)
+    here = F.struct("node_id", F.lit(0.0).alias("length_m"))
+    leads = points.select("node_id", F.explode(F.when(F.col("stop"), F.array(here)).otherwise(F.array("behind", "ahead"))).alias("by"))
+    leads = leads.select(F.col("node_id").alias("point"), "by.*")
+    best = F.min(F.when(F.col("source").isNotNull(), F.struct((F.col("distance") + F.col("length_m")).alias("distance_m"), "source"))).alias("best")
+    return join_checked(leads, reached, "node_id", "left").groupBy(F.col("point").alias("node_id")).agg(best).select(
+        "node_id", F.col("best.source").alias("station_id"), "best.distance_m")
 
 
 def critical_roads(spark: SparkSession, folder: str, extract: Extract | None = None, block_nodes: int = BLOCK_NODES) -> DataFrame:
