@@ -162,6 +162,25 @@ def test_report_writes_every_analysis(spark):
             assert summary[name] == fn(spark, folder).count(), name
 
 
+def test_versions_are_merged_once(spark):
+    """The report's analyses take a merged extract as it is, and find the same in it."""
+    from waymark.functions.tags import has_key
+    from waymark.operators import current as C
+    from waymark.sources.tables import read_extract
+
+    whole = read_extract(spark, sf_dir("odd"))
+    once = C.merge_once(whole)
+    bag = lambda df: sorted(df.collect(), key=_row_key)
+    for kind, id_col in S.KIND_ID.items():
+        found = C.current_versions(once.table(kind), id_col)
+        assert bag(found) == bag(C.current_versions(whole.table(kind), id_col)) and "Exchange" not in _plan(found)
+        assert C.is_merged(once.table(kind), id_col) and not C.is_merged(whole.table(kind), id_col)
+        assert not C.is_merged(found, id_col)  # a union of such rows has to be merged again
+    for rows in (lambda ex: C.current_where(ex.ways, "way_id", has_key("highway"), ["tags"]), lambda ex: C.current_tagged(ex, has_key("building")),
+                 lambda ex: osm.top_ways_by_humps(spark, "", extract=ex), lambda ex: trips.top_start_places(spark, sf_dir("odd"), extract=ex)):
+        assert bag(rows(once)) == bag(rows(whole))
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -8,6 +8,9 @@ the shuffle, and a hot id (an element exported a million times) collapses to one
 per task instead of landing whole in one reducer.  ``max`` is also idempotent and
 commutative, which gives the merge its laws: re-merging any input row into the result
 changes nothing, and arrival order does not matter.
+
+``merge_once`` saves the merged tables for several analyses.  They are marked, so that the functions here take their rows
+as they are instead of merging them again.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from waymark.operators.joins import MAX_BROADCAST_ROWS, bounded, join_checked
 from waymark.sources.tables import Extract
 
 KINDS = ("node", "way", "relation")
+MERGED = "merged"  # in the metadata of the id column: each element has only its current row
 
 
 def version_order() -> list[Column]:
@@ -34,9 +38,26 @@ def version_order() -> list[Column]:
     ]
 
 
+def is_merged(df: DataFrame, id_col: str) -> bool:
+    """Whether ``df`` comes from ``merge_once`` and so has one row per ``id_col``."""
+    return bool(df.schema[id_col].metadata.get(MERGED))
+
+
+def merge_once(extract: Extract) -> Extract:
+    """The current extract, saved: each element's current row only."""
+    tables = []
+    for kind in KINDS:
+        saved, _ = bounded(current_versions(extract.table(kind), S.KIND_ID[kind]))
+        tables.append(saved.withMetadata(S.KIND_ID[kind], {MERGED: True}))
+    return Extract(*tables)
+
+
 def current_versions(df: DataFrame, id_col: str, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``id_col``: its current version, with ``columns`` (default: all)."""
     cols = [c for c in (columns if columns is not None else df.columns) if c != id_col]
+    if is_merged(df, id_col):
+        # what is made of these rows may have several per id again
+        return df.select(F.col(id_col).alias(id_col, metadata={MERGED: False}), *cols)
     packed = F.struct(*version_order(), *[F.col(c) for c in cols])
     return (
         df.groupBy(id_col)
@@ -55,6 +76,8 @@ def current_where(df: DataFrame, id_col: str, predicate: Column, columns: Sequen
     only the candidates' rows are merged; otherwise the whole table is merged.  The
     predicate is applied again to the merged rows, so both paths give the same answer.
     """
+    if is_merged(df, id_col):
+        return current_versions(df.where(predicate), id_col, columns)
     cols = list(dict.fromkeys([*columns, "version", "ts"]))
     candidates = df.where(predicate).select(id_col).distinct()
     candidates, few = bounded(candidates, max_candidates)
@@ -115,7 +138,7 @@ def current_tagged(extract: Extract, predicate: Column | None = None,
     tables = {k: extract.table(k).select(F.col(S.KIND_ID[k]).alias("id"), "version", "ts", "tags")
               for k in kinds}
     few = False
-    if predicate is not None:
+    if predicate is not None and not all(is_merged(t, "id") for t in tables.values()):
         cand = None
         for kind, table in tables.items():
             part = table.where(predicate).select(F.lit(kind).alias("element_type"), "id").distinct()

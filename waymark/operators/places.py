@@ -25,7 +25,7 @@ def _narrowed_tables(extract: Extract, probe: DataFrame, few: bool, key: str | N
     size-checked candidate table for all kinds); otherwise every row."""
     tables = {k: extract.table(k).select(F.col(S.KIND_ID[k]).alias("id"), "version", "ts", "tags")
               for k in C.KINDS}
-    if not few:
+    if not few or all(C.is_merged(t, "id") for t in tables.values()):
         return tables
     cand = None
     for kind, table in tables.items():

@@ -62,7 +62,7 @@ def current_way_links(extract: Extract, node_ids: DataFrame, way_filter=None, ke
     map-side, and only those ways are merged to their current version.  Otherwise the
     whole ways table is merged and joined on node_id (AQE splits a skewed node key)."""
     ids, few = bounded(node_ids.distinct())
-    if few:
+    if few and not C.is_merged(extract.ways, "way_id"):
         touched = (way_nodes(extract.ways.select("way_id", "node_refs"))
                    .join(F.broadcast(ids), "node_id", "left_semi").select("way_id").distinct())
         touched, few_ways = bounded(touched)

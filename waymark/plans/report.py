@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waymark.operators.current import merge_once
 from waymark.plans import demand, history, network, osm, places, roads, trips
 from waymark.session import work_path
 from waymark.sources.tables import Extract, read_nodes, read_relations, read_stations, read_trips, read_ways
@@ -56,6 +57,9 @@ EXTRACT_ANALYSES: dict[str, ExtractAnalysis] = {
     "tag_edit_history": history.tag_edit_history,
     "map_growth": history.map_growth,
     "unmatched_street_addresses": places.unmatched_street_addresses,
+    "nearest_street_to_station": places.nearest_street_to_station,
+    "stations_per_area": places.stations_per_area,
+    "road_distance_to_station": network.road_distance_to_station,
 }
 
 # Analyses that match trips to the extract
@@ -79,19 +83,17 @@ TRIP_ONLY_ANALYSES: dict[str, ExtractAnalysis] = {
     "station_flows": trips.station_flows,
     "top_trip_routes": trips.top_trip_routes,
     "route_durations": trips.route_durations,
-}
-
-# Analyses that need the station list, with the trips or with the extract
-STATION_TRIP_ANALYSES: dict[str, ExtractAnalysis] = {
     "station_name_mismatches": trips.station_name_mismatches,
     "station_bike_needs": demand.station_bike_needs,
     "station_demand_forecast": demand.station_demand_forecast,
 }
-STATION_EXTRACT_ANALYSES: dict[str, ExtractAnalysis] = {
-    "nearest_street_to_station": places.nearest_street_to_station,
-    "stations_per_area": places.stations_per_area,
-    "road_distance_to_station": network.road_distance_to_station,
-}
+
+# Of these, the ones that also need the station list
+STATION_ANALYSES = {"station_name_mismatches", "station_bike_needs", "station_demand_forecast", "nearest_street_to_station",
+                    "stations_per_area", "road_distance_to_station"}
+
+# Analyses of all exported versions; the others ask for the current extract only
+VERSION_ANALYSES = {"element_counts", "updated_road_components", "tag_edit_history", "map_growth", "station_names_at_trip_time"}
 
 
 def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_files: str, out: str,
@@ -102,6 +104,7 @@ def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_
     Trips are a Parquet table, or with ``csv_trips`` exported CSV files, which are loaded once.  Analyses of the
     ``stations`` table are left out when it is not given.
 
+    Element versions are merged once, for all analyses of the current extract.
     The analyses are independent, so up to ``parallelism`` of them are submitted at
     once from separate threads; Spark schedules their jobs side by side, which keeps
     executors busy while small analyses wait on job start-up.  Each output folder is
@@ -109,24 +112,23 @@ def run_report(spark: SparkSession, nodes: str, ways: str, relations: str, trip_
     extract = Extract(read_nodes(spark, nodes), read_ways(spark, ways), read_relations(spark, relations))
     trip_rows = trips.load_bike_trips(spark, trip_files) if csv_trips else read_trips(spark, trip_files)
     analyses = {**EXTRACT_ANALYSES, **TRIP_ANALYSES, **TRIP_ONLY_ANALYSES}
-    if stations:
-        listed = read_stations(spark, stations)
-        analyses |= {**STATION_TRIP_ANALYSES, **STATION_EXTRACT_ANALYSES}
-    chosen = [(name, fn) for name, fn in analyses.items() if only is None or name in only]
+    listed = read_stations(spark, stations) if stations else None
+    chosen = [(name, fn) for name, fn in analyses.items()
+              if (only is None or name in only) and (listed is not None or name not in STATION_ANALYSES)]
+    on_current = [name for name, _ in chosen if name not in VERSION_ANALYSES and name not in TRIP_ONLY_ANALYSES]
+    current = merge_once(extract) if len(on_current) > 1 else extract
 
     def run_one(item: tuple[str, ExtractAnalysis]) -> tuple[str, str, int]:
         name, fn = item
         path = os.path.join(out, name)
-        if name in TRIP_ANALYSES:
-            result = fn(spark, "", trips=trip_rows, extract=extract)
-        elif name in TRIP_ONLY_ANALYSES:
-            result = fn(spark, "", trips=trip_rows)
-        elif name in STATION_TRIP_ANALYSES:
-            result = fn(spark, "", trips=trip_rows, stations=listed)
-        elif name in STATION_EXTRACT_ANALYSES:
-            result = fn(spark, "", extract=extract, stations=listed)
-        else:
-            result = fn(spark, "", extract=extract)
+        inputs = {}
+        if name not in TRIP_ONLY_ANALYSES:
+            inputs["extract"] = extract if name in VERSION_ANALYSES else current
+        if name not in EXTRACT_ANALYSES:
+            inputs["trips"] = trip_rows
+        if name in STATION_ANALYSES:
+            inputs["stations"] = listed
+        result = fn(spark, "", **inputs)
         result.write.parquet(path)
         return name, path, spark.read.parquet(path).count()
 
